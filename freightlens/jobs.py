@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from freightlens.operators import derive
 from freightlens.plans import dashboard, detail, reports
+from freightlens.session import run_dir
 from freightlens.sources.tables import Star, read_star, read_table
 
 
@@ -157,3 +159,55 @@ def measures_by(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.load_summary(read_table(spark, folder, "shipments"))
+
+
+# --- Fact derivation from bookings ---------------------------------------------
+
+def _bookings(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "bookings")
+
+
+def classify_status(spark: SparkSession, folder: str) -> DataFrame:
+    return derive.classify_status(_bookings(spark, folder)).select("booking_id", "delivery_status")
+
+
+def derive_transit_days(spark: SparkSession, folder: str) -> DataFrame:
+    df = derive.derive_transit_days(derive.classify_status(_bookings(spark, folder)))
+    return df.select("booking_id", "delivery_status", "planned_transit_days", "actual_transit_days")
+
+
+def derive_on_time_flag(spark: SparkSession, folder: str) -> DataFrame:
+    df = derive.derive_on_time_flag(derive.classify_status(_bookings(spark, folder)))
+    return df.select("booking_id", "delivery_status", "on_time_flag")
+
+
+def derive_delivery_date(spark: SparkSession, folder: str) -> DataFrame:
+    df = derive.derive_transit_days(derive.classify_status(_bookings(spark, folder)))
+    return derive.derive_delivery_date(df).select("booking_id", "delivery_status", "delivery_date")
+
+
+def price_freight(spark: SparkSession, folder: str) -> DataFrame:
+    return derive.price_freight(_bookings(spark, folder)).select("booking_id", "freight_revenue_inr")
+
+
+def derive_cost(spark: SparkSession, folder: str) -> DataFrame:
+    df = derive.price_freight(derive.classify_status(_bookings(spark, folder)))
+    return derive.derive_cost(df).select("booking_id", "delivery_status", "operational_cost_inr")
+
+
+def zero_cancelled(spark: SparkSession, folder: str) -> DataFrame:
+    df = derive.derive_cost(derive.price_freight(derive.classify_status(_bookings(spark, folder))))
+    return derive.zero_cancelled(df).select(
+        "booking_id", "delivery_status", "shipment_value_inr", "freight_revenue_inr", "operational_cost_inr"
+    )
+
+
+def derive_profit(spark: SparkSession, folder: str) -> DataFrame:
+    return derive.derive_all(_bookings(spark, folder)).select("booking_id", "profit_inr", "profit_margin_pct")
+
+
+def build_fact_from_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Derives the fact from bookings, writes it as a table and returns the table."""
+    out = f"{run_dir(spark, 'build_fact_from_bookings')}/shipments"
+    derive.write_fact(derive.fact_from_bookings(_bookings(spark, folder)), out)
+    return spark.read.parquet(out)

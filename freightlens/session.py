@@ -7,6 +7,7 @@ folder the cluster names in ``spark.checkpoint.dir`` (or, when set,
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,6 +37,11 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own disk is the shared folder.
+        folder = tempfile.mkdtemp(prefix="freightlens-")
+        spark.sparkContext.setCheckpointDir(folder)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "no shared folder configured: set spark.checkpoint.dir (or "
         f"{OUTPUT_DIR_KEY}) to a folder every executor can reach"
