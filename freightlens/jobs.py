@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightlens.operators import derive
+from freightlens.operators import derive, validate
 from freightlens.plans import dashboard, detail, reports
 from freightlens.session import run_dir
+from freightlens.sources import carrier_csv
 from freightlens.sources.tables import Star, read_star, read_table
 
 
@@ -211,3 +212,56 @@ def build_fact_from_bookings(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{run_dir(spark, 'build_fact_from_bookings')}/shipments"
     derive.write_fact(derive.fact_from_bookings(_bookings(spark, folder)), out)
     return spark.read.parquet(out)
+
+
+# --- Carrier files and data quality --------------------------------------------
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "shipment_csv_rows")
+
+
+def parse_shipment_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return carrier_csv.parse_shipment_csv(_lines(spark, folder))
+
+
+def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return validate.check_primary_keys(_star(spark, folder))
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return validate.check_not_null(_star(spark, folder))
+
+
+def check_types(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    return validate.check_types(_lines(spark, folder), star.warehouses, star.customers)
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return validate.check_foreign_keys(_star(spark, folder))
+
+
+def check_domains(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    return validate.check_domains(star.customers, star.shipments)
+
+
+def check_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    return validate.check_ranges(read_table(spark, folder, "shipments"))
+
+
+def check_delivery_date_rule(spark: SparkSession, folder: str) -> DataFrame:
+    return validate.check_delivery_date_rule(read_table(spark, folder, "shipments"))
+
+
+def star_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the combined quality report as a table and returns it."""
+    out = f"{run_dir(spark, 'star_quality_report')}/report"
+    validate.star_quality_report(_star(spark, folder), _lines(spark, folder)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def validated_star_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes accepted and rejected rows of each star table; returns accepted shipments."""
+    accepted = validate.validated_load(spark, _star(spark, folder), run_dir(spark, "validated_star_load"))
+    return accepted.shipments
