@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightlens.operators import derive, validate
-from freightlens.plans import dashboard, detail, reports
+from freightlens.operators import changes, derive, validate
+from freightlens.plans import batch, dashboard, detail, reports
 from freightlens.session import run_dir
-from freightlens.sources import carrier_csv
+from freightlens.sources import carrier_csv, files
 from freightlens.sources.tables import Star, read_star, read_table
 
 
@@ -265,3 +265,81 @@ def validated_star_load(spark: SparkSession, folder: str) -> DataFrame:
     """Writes accepted and rejected rows of each star table; returns accepted shipments."""
     accepted = validate.validated_load(spark, _star(spark, folder), run_dir(spark, "validated_star_load"))
     return accepted.shipments
+
+
+# --- Change feed -------------------------------------------------------------------
+
+def _changes(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "shipment_changes")
+
+
+def apply_shipment_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the snapshot as version 0 and the merged fact as version 1; returns version 1."""
+    root = f"{run_dir(spark, 'apply_shipment_changes')}/shipments"
+    changes.write_version(changes.versioned_snapshot(read_table(spark, folder, "shipments")), root, 0)
+    merged = changes.merge_changes(changes.read_version(spark, root, 0), _changes(spark, folder))
+    changes.write_version(merged, root, 1)
+    return changes.visible(changes.read_version(spark, root, 1))
+
+
+def fact_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.fact_as_of(read_table(spark, folder, "shipments"), _changes(spark, folder),
+                              "2026-04-30 00:00:00")
+
+
+def dedupe_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes kept rows and the quarantine of conflicting versions; returns kept rows."""
+    out = f"{run_dir(spark, 'dedupe_shipments')}/shipments"
+    classified = changes.classify_copies(read_table(spark, folder, "shipments"))
+    classified.filter("outcome <> 'copy'").write.mode("overwrite").partitionBy("outcome").parquet(out)
+    kept = spark.read.parquet(out).filter("outcome = 'keep'")
+    return kept.select(*[c for c in kept.columns if c != "outcome"])
+
+
+def stored_value_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.stored_value_audit(read_table(spark, folder, "shipments"))
+
+
+def shipment_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.status_history(_changes(spark, folder))
+
+
+# --- Files: extract, exports, partitioned fact, scheduled batches -----------------
+
+def flat_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the dashboard extract as a CSV folder and returns it read back."""
+    out = f"{run_dir(spark, 'flat_extract')}/extract"
+    files.write_extract_csv(_extract(spark, folder), out)
+    return files.read_extract_csv(spark, out)
+
+
+def read_extract_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads an extract CSV folder (written here from the star) with its declared schema."""
+    out = f"{run_dir(spark, 'read_extract_csv')}/extract"
+    files.write_extract_csv(_extract(spark, folder), out)
+    return files.read_extract_csv(spark, out)
+
+
+def export_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Exports the three star tables as CSV folders; returns the shipments export read back."""
+    star = _star(spark, folder)
+    root = run_dir(spark, "export_csv")
+    written = files.export_star_csv(
+        {"warehouses": star.warehouses, "customers": star.customers, "shipments": star.shipments}, root
+    )
+    return files.read_table_csv(spark, written["shipments"], "shipments")
+
+
+def write_partitioned_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the fact partitioned by ship month; returns the folder read back."""
+    out = f"{run_dir(spark, 'write_partitioned_fact')}/shipments"
+    files.write_partitioned_fact(read_table(spark, folder, "shipments"), out)
+    return files.read_partitioned_fact(spark, out)
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return batch.dashboard_refresh(spark, _star(spark, folder), run_dir(spark, "dashboard_refresh"))
+
+
+def kpi_report_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return batch.kpi_report_batch(spark, _star(spark, folder), run_dir(spark, "kpi_report_batch"))
