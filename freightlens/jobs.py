@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightlens.operators import changes, derive, validate
+from freightlens.operators import changes, derive, models, sketches, validate
 from freightlens.plans import batch, dashboard, detail, reports
-from freightlens.session import run_dir
+from freightlens.session import ensure_checkpoint_dir, run_dir
 from freightlens.sources import carrier_csv, files
 from freightlens.sources.tables import Star, read_star, read_table
 
@@ -343,3 +343,36 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_report_batch(spark: SparkSession, folder: str) -> DataFrame:
     return batch.kpi_report_batch(spark, _star(spark, folder), run_dir(spark, "kpi_report_batch"))
+
+
+# --- Approximate aggregates and learned analytics ----------------------------------
+
+def approx_transit_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_transit_percentiles(read_table(spark, folder, "shipments"))
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_customers_by_month(read_table(spark, folder, "shipments"))
+
+
+def approx_heavy_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.heavy_customers(read_table(spark, folder, "shipments"))
+
+
+def customer_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return models.customer_clusters(read_table(spark, folder, "shipments"))
+
+
+def delay_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    return models.delay_risk_model(star.shipments, star.warehouses, star.customers)
+
+
+def transit_time_model(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    return models.transit_time_model(star.shipments, star.warehouses, star.customers)
+
+
+def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.revenue_forecast(read_table(spark, folder, "shipments"))
