@@ -469,3 +469,13 @@ def customer_cohorts(shipments: DataFrame) -> DataFrame:
         )
         .orderBy("cohort_month", "months_since")
     )
+
+
+def in_transit_backlog(shipments: DataFrame) -> DataFrame:
+    """Per site: rows exactly In Transit and their oldest ship date."""
+    return (
+        shipments.filter(F.col("delivery_status") == "In Transit")
+        .groupBy("warehouse_id")
+        .agg(F.count(F.lit(1)).alias("in_transit"), F.min("shipment_date").alias("oldest_ship_date"))
+        .orderBy("warehouse_id")
+    )
