@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from freightlens.functions.rules import any_true, names_where
 from freightlens.schemas import FACT_COLUMNS, SHIPMENTS
 
 VERSION_AT, VERSION_ID, DELETED = "version_at", "version_id", "deleted"
@@ -218,9 +219,11 @@ def audit_rules(as_of: str | dt.date = "2026-03-31") -> dict[str, Column]:
 def stored_value_audit(shipments: DataFrame, as_of: str | dt.date = "2026-03-31") -> DataFrame:
     """Rows (each copy) whose stored derived values break a business rule, with the
     sorted names of the rules they break. A row-local projection: no shuffle."""
-    broken = [F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in audit_rules(as_of).items()]
-    rules = F.array_sort(F.array_compact(F.array(*broken)))
-    return shipments.select("shipment_id", rules.alias("rules")).filter(F.size("rules") > 0)
+    rules = audit_rules(as_of)
+    return (
+        shipments.filter(any_true(rules.values()))
+        .select("shipment_id", names_where(rules.items()).alias("rules"))
+    )
 
 
 def status_history(changes: DataFrame) -> DataFrame:

@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from freightlens.schemas import FACT_COLUMNS
-from freightlens.sources.carrier_csv import FAILED, parse_lines
+from freightlens.sources.carrier_csv import FAILED, PARSED_OK, parse_lines
 
 
 def tag_lines(lines: DataFrame) -> DataFrame:
     """Parsed lines with an ``outcome`` column: accepted or quarantined."""
     parsed = parse_lines(lines)
-    outcome = F.when(F.size(F.col(FAILED)) == 0, F.lit("accepted")).otherwise(F.lit("quarantined"))
-    return parsed.withColumn("outcome", outcome)
+    outcome = F.when(F.col(PARSED_OK), F.lit("accepted")).otherwise(F.lit("quarantined"))
+    return parsed.withColumn("outcome", outcome).drop(PARSED_OK)
 
 
 def start_carrier_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
