@@ -19,6 +19,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -58,83 +59,91 @@ def customer_features(shipments: DataFrame) -> DataFrame:
 def standardise(features: DataFrame, columns=FEATURES) -> DataFrame:
     """Each feature to mean 0 and population standard deviation 1 (0 when constant).
 
-    Means and deviations are one global aggregate, attached as scalar subqueries.
+    Means and deviations come from one global aggregate; its single row of
+    2 x features numbers is the only data brought to the driver.
     """
     stats = features.agg(*[F.avg(c).alias(f"m_{c}") for c in columns],
-                         *[F.stddev_pop(c).alias(f"s_{c}") for c in columns])
-    out = features
+                         *[F.stddev_pop(c).alias(f"s_{c}") for c in columns]).first()
+    scaled = []
     for c in columns:
-        m = stats.select(f"m_{c}").scalar()
-        s = stats.select(f"s_{c}").scalar()
-        out = out.withColumn(c, F.when(s > 0, (F.col(c) - m) / s).otherwise(F.lit(0.0)))
-    return out
+        m, s = stats[f"m_{c}"], stats[f"s_{c}"]
+        if s is None or s == 0:
+            scaled.append(F.lit(0.0).alias(c))
+        else:
+            scaled.append(((F.col(c) - F.lit(m)) / F.lit(s)).alias(c))
+    others = [c for c in features.columns if c not in columns]
+    return features.select(*others, *scaled)
 
 
 def _sq_distance(centre: list[float], columns=FEATURES) -> Column:
     return sum(((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(columns, centre)), F.lit(0.0))
 
 
-def _assign(points: DataFrame, centres: list[list[float]]) -> DataFrame:
-    """Nearest centre per point; ties go to the lowest cluster number."""
-    d = [_sq_distance(c).alias(f"d{i}") for i, c in enumerate(centres)]
-    scored = points.select("*", *d)
-    best = F.lit(0)
-    best_d = F.col("d0")
+def nearest(centres: list[list[float]]) -> Column:
+    """Index of the nearest centre; ties go to the lowest cluster number."""
+    dists = [_sq_distance(c) for c in centres]
+    best, best_d = F.lit(0), dists[0]
     for i in range(1, len(centres)):
-        closer = F.col(f"d{i}") < best_d
-        best = F.when(closer, F.lit(i)).otherwise(best)
-        best_d = F.least(best_d, F.col(f"d{i}"))
-    return scored.withColumn("cluster", best.cast("int")).drop(*[f"d{i}" for i in range(len(centres))])
+        best = F.when(dists[i] < best_d, F.lit(i)).otherwise(best)
+        best_d = F.least(best_d, dists[i])
+    return best.cast("int")
 
 
-def _initial_centres(points: DataFrame, k: int) -> list[list[float]]:
-    """k-means++ style seeds: the point nearest the origin, then repeatedly the farthest point
-    from the chosen seeds. Each step is one distributed max; only k points reach the driver."""
-    first = points.orderBy(_sq_distance([0.0] * len(FEATURES)), "customer_id").select(*FEATURES).first()
-    centres = [list(first)]
+def _initial_centres(points: DataFrame, k: int, seed: int = 7) -> list[list[float]]:
+    """Centres from Spark ML's k-means (k-means|| seeding, run to convergence on the
+    cluster); the exact fixed-point rounds below then only confirm or polish them."""
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="_features").transform(points)
+    model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="_features").fit(vectors)
+    centres = [list(map(float, c)) for c in model.clusterCenters()]
     while len(centres) < k:
-        nearest = F.least(*[_sq_distance(c) for c in centres]) if len(centres) > 1 else _sq_distance(centres[0])
-        far = points.orderBy(F.desc(nearest), "customer_id").select(*FEATURES).first()
+        gap = F.least(*[_sq_distance(c) for c in centres]) if len(centres) > 1 else _sq_distance(centres[0])
+        far = points.orderBy(F.desc(gap), "customer_id").select(*FEATURES).first()
         centres.append(list(far))
     return centres
 
 
-def lloyd(points: DataFrame, k: int = 4, max_rounds: int = 100) -> DataFrame:
+def lloyd(points: DataFrame, k: int = 4, max_rounds: int = 200) -> DataFrame:
     """Lloyd's k-means run to a fixed point: every point is nearest its own cluster's mean.
 
-    Each round is one distributed pass (assign, then a k-row mean aggregate);
-    the k centres are the only data brought to the driver. An emptied cluster
-    is reseeded at the point farthest from its centre.
+    Each round is one distributed aggregate that assigns every point to the
+    current centres and, in the same pass, takes the members' means and counts
+    points whose assignment differs from the previous round's. When nothing
+    moved, the current centres are the means of their members. Only the k
+    centres reach the driver. An emptied cluster is reseeded at the point
+    farthest from its old centre.
     """
     centres = _initial_centres(points, k)
+    previous = None
     for _ in range(max_rounds):
-        assigned = _assign(points, centres)
-        means = {r["cluster"]: [r[c] for c in FEATURES]
-                 for r in assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in FEATURES]).collect()}
+        cluster = nearest(centres)
+        moved = F.lit(True) if previous is None else cluster != nearest(previous)
+        rows = (
+            points.select(cluster.alias("cluster"), moved.alias("moved"), *FEATURES)
+            .groupBy("cluster")
+            .agg(*[F.avg(c).alias(c) for c in FEATURES], F.count_if("moved").alias("moved"))
+            .collect()
+        )
+        means = {r["cluster"]: [r[c] for c in FEATURES] for r in rows}
+        if previous is not None and len(means) == k and sum(r["moved"] for r in rows) == 0:
+            break
         new = []
         for i in range(k):
             if i in means:
                 new.append(means[i])
             else:
-                own = _sq_distance(centres[i])
-                far = assigned.orderBy(F.desc(own), "customer_id").select(*FEATURES).first()
+                far = points.orderBy(F.desc(_sq_distance(centres[i])), "customer_id").select(*FEATURES).first()
                 new.append(list(far))
-        moved = (
-            _assign(assigned.withColumnRenamed("cluster", "previous"), new)
-            .filter(F.col("cluster") != F.col("previous"))
-            .limit(1)
-            .count()
-        )
-        centres = new
-        if moved == 0 and len(means) == k:
-            break
-    return _assign(points, centres)
+        previous, centres = centres, new
+    return points.withColumn("cluster", nearest(centres))
 
 
 def customer_clusters(shipments: DataFrame, k: int = 4) -> DataFrame:
     """Four behaviour clusters of customers (volume, revenue, delay share, margin)."""
-    points = standardise(customer_features(shipments)).checkpoint()
-    return lloyd(points, k).select("customer_id", "cluster")
+    points = standardise(customer_features(shipments)).checkpoint().persist()
+    try:
+        return lloyd(points, k).select("customer_id", "cluster").checkpoint()
+    finally:
+        points.unpersist()
 
 
 # --- Booking-time features ---------------------------------------------------------
