@@ -288,12 +288,12 @@ def fact_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_shipments(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes kept rows and the quarantine of conflicting versions; returns kept rows."""
-    out = f"{run_dir(spark, 'dedupe_shipments')}/shipments"
-    classified = changes.classify_copies(read_table(spark, folder, "shipments"))
-    classified.filter("outcome <> 'copy'").write.mode("overwrite").partitionBy("outcome").parquet(out)
-    kept = spark.read.parquet(out).filter("outcome = 'keep'")
-    return kept.select(*[c for c in kept.columns if c != "outcome"])
+    """Writes the kept rows and the quarantine of conflicting versions; returns kept rows."""
+    out = run_dir(spark, "dedupe_shipments")
+    shipments = read_table(spark, folder, "shipments")
+    changes.dedupe_shipments(shipments).write.mode("overwrite").parquet(f"{out}/shipments")
+    changes.conflicting_versions(shipments).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/shipments")
 
 
 def stored_value_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -161,32 +161,31 @@ def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
 # --- Deduplication, audit and history --------------------------------------------
 
 
-def _row_image() -> Column:
-    return F.struct(*FACT_COLUMNS)
+def stored_versions(shipments: DataFrame) -> DataFrame:
+    """Each distinct stored row with its number of copies and the number of distinct
+    rows its id has (``versions``).
 
-
-def classify_copies(shipments: DataFrame) -> DataFrame:
-    """Every fact row with ``outcome``: ``keep`` (the one row kept for a consistent id),
-    ``copy`` (a further identical copy), or ``conflict`` (a version of an id whose
-    stored rows differ, or a row without id).
-
-    One shuffle on the id; rows of an id are identical exactly when the least
-    and greatest row image agree (NULL fields compare equal).
+    Both steps are hash aggregates: exact copies collapse map-side before the
+    first shuffle, so an id (or the NULL id) repeated across a large share of
+    the table never gathers its copies in one task.
     """
-    w = Window.partitionBy("shipment_id")
-    first = F.row_number().over(w.orderBy(*FACT_COLUMNS))
-    same = F.min(_row_image()).over(w).eqNullSafe(F.max(_row_image()).over(w))
-    outcome = (
-        F.when(F.col("shipment_id").isNull() | ~same, F.lit("conflict"))
-        .when(first == 1, F.lit("keep"))
-        .otherwise(F.lit("copy"))
-    )
-    return shipments.select(*FACT_COLUMNS).withColumn("outcome", outcome)
+    distinct_rows = shipments.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    per_id = distinct_rows.groupBy(F.col("shipment_id").alias("_id")).agg(F.count(F.lit(1)).alias("versions"))
+    return distinct_rows.join(per_id, F.col("shipment_id").eqNullSafe(F.col("_id")), "inner").drop("_id")
 
 
 def dedupe_shipments(shipments: DataFrame) -> DataFrame:
-    """One row per id whose stored rows are all identical; conflicting ids drop."""
-    return classify_copies(shipments).filter(F.col("outcome") == "keep").select(*FACT_COLUMNS)
+    """One row per id whose stored rows are all identical; conflicting ids and rows
+    without id drop."""
+    v = stored_versions(shipments)
+    return v.filter(F.col("shipment_id").isNotNull() & (F.col("versions") == 1)).select(*FACT_COLUMNS)
+
+
+def conflicting_versions(shipments: DataFrame) -> DataFrame:
+    """The quarantine: every distinct stored version of an id whose rows differ, and
+    every row without id, each with its number of copies."""
+    v = stored_versions(shipments)
+    return v.filter(F.col("shipment_id").isNull() | (F.col("versions") > 1)).select(*FACT_COLUMNS, "copies")
 
 
 def audit_rules(as_of: str | dt.date = "2026-03-31") -> dict[str, Column]:
