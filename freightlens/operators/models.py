@@ -151,7 +151,7 @@ def customer_clusters(shipments: DataFrame, k: int = 4) -> DataFrame:
 
 def booking_features(shipments: DataFrame, warehouses: DataFrame, customers: DataFrame) -> DataFrame:
     """Shipments with booking-time attributes joined from the site and customer dimensions."""
-    w = F.broadcast(warehouses.select("warehouse_id", F.col("region").alias("warehouse_region")))
+    w = warehouses.select("warehouse_id", F.col("region").alias("warehouse_region"))
     c = customers.select("customer_id", "customer_segment", F.col("region").alias("customer_region"))
     d = F.col("shipment_date")
     return (

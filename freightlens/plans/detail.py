@@ -9,12 +9,12 @@
 Both are lazy plans; reports select only the columns they need and Catalyst
 prunes the rest down to the Parquet scan.
 
-Join strategy: the warehouse dimension is a fixed list of sites (tens of
-rows), so it is broadcast outright. The customer dimension grows with the
-business; the join is left to adaptive execution, which broadcasts it when
-its measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and
-otherwise sort-merges with skew splitting of hot customers
-(``spark.sql.adaptive.skewJoin.enabled``).
+Join strategy: no join is forced. Spark broadcasts a dimension only when its
+estimated (and, under adaptive execution, measured) size is below
+``spark.sql.autoBroadcastJoinThreshold``: the site list (tens of rows)
+always is; the customer dimension grows with the business and is broadcast
+while small, otherwise sort-merged with the skewed partitions of hot
+customers split (``spark.sql.adaptive.skewJoin.enabled``).
 """
 
 from __future__ import annotations
@@ -37,11 +37,9 @@ DETAIL_COLUMNS = (
 
 
 def _warehouse_side(warehouses: DataFrame) -> DataFrame:
-    return F.broadcast(
-        warehouses.select(
-            "warehouse_id", "warehouse_name",
-            F.col("region").alias("warehouse_region"), "state",
-        )
+    return warehouses.select(
+        "warehouse_id", "warehouse_name",
+        F.col("region").alias("warehouse_region"), "state",
     )
 
 
