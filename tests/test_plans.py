@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from freightlens import jobs
@@ -42,3 +44,29 @@ def test_period_filter_and_pruning_reach_the_scan(spark, small):
 
 def test_site_dimension_is_broadcast(spark, small):
     assert "BroadcastHashJoin" in _plan(jobs.on_time_by_warehouse(spark, small))
+
+
+def test_hot_customer_join_is_split_when_not_broadcast(spark):
+    large = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = jobs.segment_profitability(spark, large)
+        df.collect()
+        assert "SortMergeJoin(skew=true)" in _plan(df)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
