@@ -376,3 +376,13 @@ def transit_time_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return models.revenue_forecast(read_table(spark, folder, "shipments"))
+
+
+# --- Further monitoring views -------------------------------------------------------
+
+def delay_share_by_warehouse_month(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.delay_share_by_warehouse_month(_detail(spark, folder))
+
+
+def change_latency_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.change_latency_by_source(_changes(spark, folder))

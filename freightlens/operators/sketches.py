@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.functions.dates import month_period
+from freightlens.operators.changes import first_arrivals
 
 # Rank error of the percentile sketch: 1 / PERCENTILE_ACCURACY of the row count.
 PERCENTILE_ACCURACY = 10_000
@@ -62,3 +63,19 @@ def heavy_customers(shipments: DataFrame, min_share: float = 0.01) -> DataFrame:
         .select("customer_id", (F.col("n") / total).alias("share"))
         .filter(F.col("share") >= F.lit(min_share))
     )
+
+
+def change_latency_by_source(changes: DataFrame) -> DataFrame:
+    """Feed lag per change source and UTC day of ``changed_at``: messages, and the
+    approximate median, 90th percentile and maximum of minutes from change to
+    first arrival. Each message counts once (its first-arrived copy)."""
+    firsts = first_arrivals(changes.select("change_id", "received_at", "changed_at", "source"))
+    lag = (F.unix_micros("received_at") - F.unix_micros("changed_at")) / F.lit(60_000_000.0)
+    q = F.percentile_approx(lag, [0.5, 0.9], PERCENTILE_ACCURACY)
+    return (
+        firsts.groupBy("source", F.to_date("changed_at").alias("day"))
+        .agg(F.count(F.lit(1)).alias("changes"), q.alias("q"), F.max(lag).alias("max_latency_min"))
+        .select("source", "day", "changes", F.col("q")[0].alias("p50_latency_min"),
+                F.col("q")[1].alias("p90_latency_min"), "max_latency_min")
+        .orderBy("source", "day")
+    )

@@ -479,3 +479,17 @@ def in_transit_backlog(shipments: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("in_transit"), F.min("shipment_date").alias("oldest_ship_date"))
         .orderBy("warehouse_id")
     )
+
+
+def delay_share_by_warehouse_month(detail: DataFrame) -> DataFrame:
+    """Share of finished shipments (Delivered or Delayed) that were Delayed, per
+    warehouse name and ship month: spots sites whose delays are rising."""
+    s = F.col("delivery_status")
+    g = (
+        detail.filter(s.isin("Delivered", "Delayed"))
+        .groupBy("warehouse_name", month_period(F.col("shipment_date")).alias("month"))
+        .agg(F.count(F.lit(1)).alias("finished"), F.count_if(s == "Delayed").alias("delayed"))
+    )
+    return g.withColumn(
+        "delay_share_pct", percent(as_exact(F.col("delayed")), as_exact(F.col("finished")))
+    ).orderBy("warehouse_name", "month")

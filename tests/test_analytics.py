@@ -155,3 +155,23 @@ def test_revenue_forecast_error(spark, request, scale):
     assert sorted(got) == ["2026-01", "2026-02", "2026-03"]
     mape = sum(abs(got[m] - float(actual[m])) / float(actual[m]) for m in got) / 3
     assert mape <= 0.15
+
+
+def test_change_latency_percentiles_within_rank_error(spark, folder):
+    got = {(r["source"], r["day"]): r for r in jobs.change_latency_by_source(spark, folder).collect()}
+    rows = duck(folder).execute(
+        "WITH f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY change_id ORDER BY received_at) rn "
+        "FROM shipment_changes) WHERE rn = 1) "
+        "SELECT source, CAST(changed_at AT TIME ZONE 'UTC' AS DATE), "
+        "list((epoch_us(received_at) - epoch_us(changed_at)) / 60000000.0 ORDER BY 1) FROM f GROUP BY 1, 2"
+    ).fetchall()
+    assert set(got) == {(s, d) for s, d, _ in rows}
+    for source, day, lags in rows:
+        lags = sorted(lags)
+        n = len(lags)
+        r = got[(source, day)]
+        assert r["changes"] == n and abs(r["max_latency_min"] - lags[-1]) < 1e-6
+        for q, name in ((0.5, "p50_latency_min"), (0.9, "p90_latency_min")):
+            ranks = [i + 1 for i, x in enumerate(lags) if abs(x - r[name]) < 1e-6]
+            target = math.ceil(q * n)
+            assert ranks and ranks[0] <= target + 0.01 * n + 1 and ranks[-1] >= target - 0.01 * n - 1
