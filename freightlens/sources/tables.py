@@ -2,9 +2,7 @@
 
 Parquet tables are read by column name and cast to the declared schema, so
 that a file with extra or reordered columns still yields the declared table.
-CSV tables are read as text with their header and cast by name as well:
-Spark's CSV reader binds a schema by position, which silently misassigns
-columns when a file orders them differently.
+(CSV exports are read by ``sources.files``, also binding by header name.)
 """
 
 from __future__ import annotations
@@ -48,20 +46,3 @@ def read_star(spark: SparkSession, folder: str) -> Star:
         shipments=read_table(spark, folder, "shipments"),
     )
 
-
-def read_table_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Typed load of a CSV export of one table, binding fields by header name.
-
-    An empty field is NULL. A value that does not parse as its declared type
-    fails the read (ANSI casts); use the carrier-file parser for dirty input.
-    """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    schema = schemas.TABLES[table]
-    cols = []
-    for f in schema.fields:
-        text = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, T.StringType):
-            cols.append(text.alias(f.name))
-        else:
-            cols.append(F.when(text == "", None).otherwise(text).cast(f.dataType).alias(f.name))
-    return raw.select(cols)
