@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from freightlens.functions.dates import utc_instant
 from freightlens.functions.rules import any_true, names_where
 from freightlens.schemas import FACT_COLUMNS, SHIPMENTS
 
@@ -81,12 +82,12 @@ def apply_changes(shipments: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def fact_as_of(shipments: DataFrame, changes: DataFrame, at: str | dt.datetime) -> DataFrame:
-    """The fact as it stood at ``at``: only changes with changed_at <= at apply.
+    """The fact as it stood at ``at`` (UTC): only changes with changed_at <= at apply.
 
     The time filter is a plain predicate on the change table, so it is pushed
     into the scan.
     """
-    cutoff = F.lit(str(at)).cast("timestamp")
+    cutoff = utc_instant(at)
     return apply_changes(shipments, changes.filter(F.col("changed_at") <= cutoff))
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightlens.functions.dates import month_period
+from freightlens.functions.dates import month_period, utc_date
 from freightlens.operators.changes import first_arrivals
 
 # Rank error of the percentile sketch: 1 / PERCENTILE_ACCURACY of the row count.
@@ -73,7 +73,7 @@ def change_latency_by_source(changes: DataFrame) -> DataFrame:
     lag = (F.unix_micros("received_at") - F.unix_micros("changed_at")) / F.lit(60_000_000.0)
     q = F.percentile_approx(lag, [0.5, 0.9], PERCENTILE_ACCURACY)
     return (
-        firsts.groupBy("source", F.to_date("changed_at").alias("day"))
+        firsts.groupBy("source", utc_date(F.col("changed_at")).alias("day"))
         .agg(F.count(F.lit(1)).alias("changes"), q.alias("q"), F.max(lag).alias("max_latency_min"))
         .select("source", "day", "changes", F.col("q")[0].alias("p50_latency_min"),
                 F.col("q")[1].alias("p90_latency_min"), "max_latency_min")

@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from freightlens.functions.dates import utc_date
+
 MESSAGE_COLUMNS = ("change_id", "op", "shipment_id", "changed_at", "received_at", "source")
 MESSAGES = T.StructType([
     T.StructField("change_id", T.LongType()),
@@ -56,7 +58,7 @@ def first_copies(batch: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("received_at", *rest)).alias("m"))
         .select("change_id", "m.*")
         .select(*MESSAGE_COLUMNS)
-        .withColumn("changed_day", F.to_date("changed_at"))
+        .withColumn("changed_day", utc_date(F.col("changed_at")))
     )
 
 
@@ -82,7 +84,7 @@ def dedupe_batch(spark: SparkSession, out: str, lateness: str) -> Callable[[Data
     def run(batch: DataFrame, epoch: int) -> None:
         firsts = first_copies(batch)
         # The days a batch touches are few (a batch covers minutes to hours of arrivals).
-        days = [r[0] for r in batch.select(F.to_date("changed_at")).distinct().collect()]
+        days = [r[0] for r in batch.select(utc_date(F.col("changed_at"))).distinct().collect()]
         earlier = (
             emitted(spark, out)
             .filter(F.col("changed_day").isin(days) & (F.col("epoch") < epoch))
