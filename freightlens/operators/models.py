@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.functions.dates import month_index, month_period
+from freightlens.session import ensure_checkpoint_dir
 
 SPLIT_DATE = "2026-01-01"
 FINISHED = ("Delivered", "Delayed")
@@ -172,15 +173,16 @@ def booking_features(shipments: DataFrame, warehouses: DataFrame, customers: Dat
 CATEGORICAL = ("site", "ship_month", "ship_weekday", "segment", "cregion")
 
 
-def _feature_pipeline(train: DataFrame) -> list:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+def _feature_pipeline() -> list:
+    indexer = StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_ix" for c in CATEGORICAL],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
                             outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(
         inputCols=[f"{c}_oh" for c in CATEGORICAL] + ["planned_f", "planned_sq", "log_value_f"],
         outputCol="features",
     )
-    return [*indexers, encoder, assembler]
+    return [indexer, encoder, assembler]
 
 
 def _numeric_inputs(df: DataFrame, planned_mean: Column, value_mean: Column) -> DataFrame:
@@ -193,15 +195,25 @@ def _numeric_inputs(df: DataFrame, planned_mean: Column, value_mean: Column) ->
     })
 
 
-def _split(examples: DataFrame, split_date: str) -> tuple[DataFrame, DataFrame]:
-    cut = F.lit(split_date).cast("date")
-    return examples.filter(F.col("shipment_date") < cut), examples.filter(F.col("shipment_date") >= cut)
+EXAMPLE_COLUMNS = ("shipment_id", "shipment_date", "label", *CATEGORICAL, "planned", "log_value")
+
 
+def _prepared(examples: DataFrame, split_date: str) -> tuple[DataFrame, DataFrame]:
+    """Training rows (before ``split_date``) and rows to score, with numeric features.
 
-def _prepared(train: DataFrame, score: DataFrame) -> tuple[DataFrame, DataFrame]:
-    means = train.agg(F.avg("planned").alias("p"), F.avg("log_value").alias("v"))
-    p, v = means.select("p").scalar(), means.select("v").scalar()
-    return _numeric_inputs(train, p, v), _numeric_inputs(score, p, v)
+    The joined examples are checkpointed once to the shared folder, so the
+    several passes of fitting (indexing, then each optimiser iteration) read
+    files instead of re-running the joins, and a lost executor re-reads
+    rather than recomputes. Missing numbers take the training means (one
+    aggregate; two numbers reach the driver).
+    """
+    ensure_checkpoint_dir(examples.sparkSession)
+    rows = examples.select(*EXAMPLE_COLUMNS).checkpoint()
+    cut = F.lit(split_date).cast("date")
+    train, score = rows.filter(F.col("shipment_date") < cut), rows.filter(F.col("shipment_date") >= cut)
+    means = train.agg(F.avg("planned").alias("p"), F.avg("log_value").alias("v")).first()
+    return _numeric_inputs(train, F.lit(means["p"]), F.lit(means["v"])), _numeric_inputs(
+        score, F.lit(means["p"]), F.lit(means["v"]))
 
 
 def delay_risk_model(shipments: DataFrame, warehouses: DataFrame, customers: DataFrame,
@@ -212,10 +224,10 @@ def delay_risk_model(shipments: DataFrame, warehouses: DataFrame, customers: Dat
         shipments.filter(F.col("delivery_status").isin(*FINISHED) & F.col("shipment_date").isNotNull()),
         warehouses, customers,
     ).withColumn("label", (F.col("delivery_status") == "Delayed").cast("double"))
-    train, score = _prepared(*_split(examples, split_date))
+    train, score = _prepared(examples, split_date)
     model = Pipeline(stages=[
-        *_feature_pipeline(train),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=50),
+        *_feature_pipeline(),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=15),
     ]).fit(train)
     return model.transform(score).select(
         "shipment_id", vector_to_array("probability")[1].alias("delay_probability")
@@ -234,10 +246,10 @@ def transit_time_model(shipments: DataFrame, warehouses: DataFrame, customers: D
         ),
         warehouses, customers,
     ).withColumn("label", F.col("actual_transit_days").cast("double"))
-    train, score = _prepared(*_split(examples, split_date))
+    train, score = _prepared(examples, split_date)
     model = Pipeline(stages=[
-        *_feature_pipeline(train),
-        LinearRegression(featuresCol="features", labelCol="label", loss="huber", regParam=0.0, maxIter=100),
+        *_feature_pipeline(),
+        LinearRegression(featuresCol="features", labelCol="label", loss="huber", regParam=0.0, maxIter=25),
     ]).fit(train)
     return model.transform(score).select("shipment_id", F.col("prediction").alias("predicted_days"))
 
