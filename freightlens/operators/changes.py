@@ -232,13 +232,34 @@ def status_history(changes: DataFrame) -> DataFrame:
     A change is valid from its ``changed_at`` until the next change of the same
     shipment (ordered by changed_at, then change_id); the last change of a
     shipment is current unless it is a delete.
+
+    The changes are range-partitioned on (shipment_id, changed_at, change_id),
+    so a shipment with a very long history spans several consecutive range
+    partitions instead of one task. The next change is found within each
+    (partition, shipment) run by a window; the last change of a run takes the
+    first change of the same shipment's run in the following partition, from
+    a small aggregate of run starts.
     """
     d = first_arrivals(changes.select("change_id", "received_at", "shipment_id", "changed_at", "op",
                                       "delivery_status"))
-    w = Window.partitionBy("shipment_id").orderBy("changed_at", "change_id")
-    nxt = F.lead("changed_at").over(w)
-    is_last = F.lead("change_id").over(w).isNull()
-    return d.select(
+    ranged = (
+        d.repartitionByRange("shipment_id", "changed_at", "change_id")
+        .withColumn("part", F.spark_partition_id())
+    )
+    run = Window.partitionBy("part", "shipment_id").orderBy("changed_at", "change_id")
+    within = ranged.withColumn("next_at", F.lead("changed_at").over(run)).withColumn(
+        "run_end", F.lead("change_id").over(run).isNull()
+    )
+    starts = (
+        ranged.groupBy("part", "shipment_id")
+        .agg(F.min(F.struct("changed_at", "change_id")).alias("first"))
+        .select((F.col("part") - 1).alias("part"), "shipment_id",
+                F.col("first").getField("changed_at").alias("following_at"))
+    )
+    stitched = within.join(starts, ["part", "shipment_id"], "left")
+    nxt = F.when(F.col("run_end"), F.col("following_at")).otherwise(F.col("next_at"))
+    is_last = F.col("run_end") & F.col("following_at").isNull()
+    return stitched.select(
         "shipment_id", "change_id", "op",
         F.when(F.col("op") != "delete", F.col("delivery_status")).alias("delivery_status"),
         F.col("changed_at").alias("valid_from"),
