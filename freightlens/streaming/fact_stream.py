@@ -1,20 +1,26 @@
 """Keeping the shipment fact (and reports over it) current as changes stream in.
 
-Each micro-batch of change messages is merged into the versioned fact table
-(see ``operators.changes``): micro-batch ``e`` reads version ``e`` and writes
-version ``e + 1``; version 0 is the starting snapshot. Writing a version is
-an overwrite of its own folder, so a batch replayed after a failure rewrites
-the same version from the same inputs: nothing is lost or applied twice.
-Changes older than the stored image of an id lose the version comparison,
-so late messages never overwrite newer images, and resent messages have no
-further effect.
-
-After the fact version, each registered report is recomputed from it and
-written beside it under the same version number. A small version log
-records finished versions; readers take the highest.
-
-Each batch rewrites the fact table, so triggers should be sized to the
-table (minutes to hours of changes per batch on a large fact).
+The fact is kept as an immutable base (the starting snapshot) plus a
+versioned table of *changed shipments* only: for every shipment id that any
+change has touched, its winning image or a delete tombstone, with the
+(changed_at, change_id) version that produced it (see ``operators.changes``).
+Micro-batch ``e`` merges its messages into changed-shipments version ``e``
+and writes version ``e + 1``; version 0 is empty. Each batch therefore
+rewrites only the changed shipments, never the whole fact.
+
+The current fact is read by merging the two: base rows of ids without a
+change, plus the live images of changed ids. Writing a version overwrites
+its own folder, so a batch replayed after a failure rewrites the same
+version from the same inputs: nothing is lost or applied twice. Changes
+older than the stored image of an id lose the version comparison, so late
+messages never overwrite newer images or resurrect a deleted shipment, and
+resent messages have no further effect.
+
+After each version, registered reports are recomputed from the current fact
+and written beside it under the same version number; a small version log
+records finished versions, and readers take the highest. Folding the
+changed shipments into a new base is an ordinary batch job
+(``operators.changes.apply_changes``) run as often as reads warrant.
 """
 
 from __future__ import annotations
@@ -27,6 +33,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from freightlens.operators import changes as merge
+from freightlens.schemas import FACT_COLUMNS
 
 LOG = "_versions"
 LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
@@ -38,16 +45,37 @@ def _log_version(spark: SparkSession, root: str, version: int) -> None:
     spark.createDataFrame([(version,)], LOG_SCHEMA).write.mode("append").parquet(f"{root}/{LOG}")
 
 
+def report_path(root: str, name: str, version: int) -> str:
+    return f"{root}/reports/{name}/v{version:08d}"
+
+
 def _write_reports(fact: DataFrame, root: str, version: int, reports: dict[str, Report]) -> None:
     for name, report in reports.items():
         report(fact).write.mode("overwrite").parquet(report_path(root, name, version))
 
 
+def _base(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(merge.VERSIONED).parquet(f"{root}/base")
+
+
+def _changed(spark: SparkSession, root: str, version: int) -> DataFrame:
+    return merge.read_version(spark, f"{root}/changed", version)
+
+
+def fact_at(spark: SparkSession, root: str, version: int) -> DataFrame:
+    """The fact rows as of a finished version: base rows of unchanged ids plus live images."""
+    changed = _changed(spark, root, version)
+    unchanged = _base(spark, root).join(changed.select("shipment_id"), "shipment_id", "left_anti")
+    return merge.visible(unchanged.select(*merge.VERSIONED.fieldNames()).unionByName(changed))
+
+
 def init_fact_table(shipments: DataFrame, root: str, reports: dict[str, Report] | None = None) -> None:
-    """Writes the starting snapshot (and its reports) as version 0 of the table at ``root``."""
+    """Writes the starting snapshot as the base, an empty changed-shipments version 0,
+    and the reports of version 0."""
     spark = shipments.sparkSession
-    merge.write_version(merge.versioned_snapshot(shipments), root, 0)
-    _write_reports(merge.visible(merge.read_version(spark, root, 0)), root, 0, reports or {})
+    merge.versioned_snapshot(shipments).write.mode("overwrite").parquet(f"{root}/base")
+    merge.write_version(spark.createDataFrame([], merge.VERSIONED), f"{root}/changed", 0)
+    _write_reports(fact_at(spark, root, 0), root, 0, reports or {})
     _log_version(spark, root, 0)
 
 
@@ -58,11 +86,7 @@ def latest_version(spark: SparkSession, root: str) -> int:
 
 def current_fact(spark: SparkSession, root: str) -> DataFrame:
     """The fact rows of the latest finished version."""
-    return merge.visible(merge.read_version(spark, root, latest_version(spark, root)))
-
-
-def report_path(root: str, name: str, version: int) -> str:
-    return f"{root}/reports/{name}/v{version:08d}"
+    return fact_at(spark, root, latest_version(spark, root)).select(*FACT_COLUMNS)
 
 
 def current_report(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -73,9 +97,9 @@ def apply_batch(spark: SparkSession, root: str, reports: dict[str, Report]) -> C
     """The foreachBatch function for micro-batch ``epoch``: version epoch -> epoch + 1."""
 
     def run(batch: DataFrame, epoch: int) -> None:
-        current = merge.read_version(spark, root, epoch)
-        merge.write_version(merge.merge_changes(current, batch), root, epoch + 1)
-        _write_reports(merge.visible(merge.read_version(spark, root, epoch + 1)), root, epoch + 1, reports)
+        merged = merge.merge_changes(_changed(spark, root, epoch), batch)
+        merge.write_version(merged, f"{root}/changed", epoch + 1)
+        _write_reports(fact_at(spark, root, epoch + 1), root, epoch + 1, reports)
         _log_version(spark, root, epoch + 1)
 
     return run
@@ -83,7 +107,7 @@ def apply_batch(spark: SparkSession, root: str, reports: dict[str, Report]) -> C
 
 def start_fact_stream(stream: DataFrame, root: str, checkpoint: str, reports: dict[str, Report] | None = None,
                       available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
-    """Starts merging ``stream`` into the versioned fact at ``root``.
+    """Starts merging ``stream`` into the fact at ``root``.
 
     ``init_fact_table`` must have written version 0. With ``available_now``
     the query consumes what has landed and stops; otherwise it runs on.
