@@ -127,3 +127,24 @@ def test_dedupe_and_audit(spark):
     audit = {r["shipment_id"]: r["rules"] for r in changes.stored_value_audit(
         fixtures.shipments_df(spark, rows[:5] + [tuple(overdue)])).collect()}
     assert audit == {6: ["overdue_in_transit"]}
+
+
+def test_status_history_for_a_shipment_with_a_long_history(spark):
+    # One shipment with many changes (several share an instant), beside a short one.
+    rows = [_change(1000 + i, "update", 77, i // 3, status="In Transit") for i in range(600)]
+    rows += [_change(5000, "insert", 78, 0), _change(5001, "delete", 78, 1)]
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = changes.status_history(_df(spark, rows)).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    order = sorted((r[2], r[0]) for r in rows if r[4] == 77)
+    expected_next = {cid: (order[i + 1][0] if i + 1 < len(order) else None)
+                     for i, (_, cid) in enumerate(order)}
+    long = {r["change_id"]: r for r in got if r["shipment_id"] == 77}
+    assert len(long) == 600
+    for cid, r in long.items():
+        assert r["valid_to"] == expected_next[cid], cid
+    assert [cid for cid, r in long.items() if r["is_current"]] == [order[-1][1]]
+    short = {r["change_id"]: (r["valid_to"], r["is_current"]) for r in got if r["shipment_id"] == 78}
+    assert short == {5000: (T0 + dt.timedelta(minutes=1), False), 5001: (None, False)}
