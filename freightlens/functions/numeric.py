@@ -19,11 +19,6 @@ def as_exact(col: Column) -> Column:
     return col.cast(COUNT_DECIMAL)
 
 
-def ratio(num: Column, den: Column) -> Column:
-    """num / den, NULL when den is 0 or NULL (never an error under ANSI mode)."""
-    return F.try_divide(num, den)
-
-
 def percent(num: Column, den: Column, places: int = 1) -> Column:
     """num * 100 / den rounded half away from zero, as DOUBLE; NULL when den is 0."""
     return F.round(F.try_divide(num * F.lit(100), den), places).cast("double")

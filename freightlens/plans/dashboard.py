@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.functions.dates import month_period
-from freightlens.functions.numeric import as_exact, percent, rounded, summed_money
+from freightlens.functions.numeric import as_exact, exact_mean, percent, rounded, summed_money
 from freightlens.schemas import STATUS_DISPLAY_ORDER
 
 CANCELLED = "Cancelled"
@@ -155,11 +155,6 @@ DIMENSIONS = (
 )
 
 
-def _mean(col: str) -> Column:
-    c = F.col(col)
-    return F.try_divide(F.sum(c), as_exact(F.count(c)))
-
-
 def measure(name: str) -> Column:
     """One of the dashboard's eleven measures as an aggregate column."""
     flag = F.col("on_time_flag")
@@ -168,9 +163,9 @@ def measure(name: str) -> Column:
         "sum_freight_revenue": lambda: summed_money(F.col("freight_revenue_inr")),
         "sum_operational_cost": lambda: summed_money(F.col("operational_cost_inr")),
         "sum_profit": lambda: summed_money(F.col("profit_inr")),
-        "avg_planned_days": lambda: _mean("planned_transit_days").cast("double"),
-        "avg_actual_days": lambda: _mean("actual_transit_days").cast("double"),
-        "avg_profit_margin_pct": lambda: _mean("profit_margin_pct").cast("double"),
+        "avg_planned_days": lambda: exact_mean(F.col("planned_transit_days")).cast("double"),
+        "avg_actual_days": lambda: exact_mean(F.col("actual_transit_days")).cast("double"),
+        "avg_profit_margin_pct": lambda: exact_mean(F.col("profit_margin_pct")).cast("double"),
         "avg_on_time_flag": lambda: F.try_divide(as_exact(F.sum(flag)), as_exact(F.count(flag))).cast("double"),
         "on_time_rate": lambda: rounded(F.try_divide(as_exact(F.sum(flag)), as_exact(F.count(flag))), 4),
         "blended_margin": lambda: rounded(F.try_divide(F.sum("profit_inr"), F.sum("freight_revenue_inr")), 4),
