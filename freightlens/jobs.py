@@ -386,3 +386,7 @@ def delay_share_by_warehouse_month(spark: SparkSession, folder: str) -> DataFram
 
 def change_latency_by_source(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.change_latency_by_source(_changes(spark, folder))
+
+
+def customer_revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.customer_revenue_concentration(read_table(spark, folder, "shipments"))

@@ -493,3 +493,57 @@ def delay_share_by_warehouse_month(detail: DataFrame) -> DataFrame:
     return g.withColumn(
         "delay_share_pct", percent(as_exact(F.col("delayed")), as_exact(F.col("finished")))
     ).orderBy("warehouse_name", "month")
+
+
+def customer_revenue_concentration(shipments: DataFrame, shares: tuple[float, ...] = (0.01, 0.05, 0.20)) -> DataFrame:
+    """Per ship quarter: customers billed, billed revenue, and the percentage of that
+    revenue held by the top 1, 5 and 20 percent of customers (ceil of the fraction,
+    ranked by revenue, then customer id).
+
+    Exact ranks without gathering a quarter in one task: customer revenue per
+    quarter is a partial aggregate; the rows are then range-partitioned on
+    (quarter, revenue desc, customer), so a large quarter spans consecutive
+    partitions. Each row's rank is its position inside its (partition,
+    quarter) run plus the row count of the same quarter in earlier
+    partitions, taken from a small per-run count.
+    """
+    s = F.col("delivery_status")
+    billed = shipments.filter(
+        s.isNotNull() & (s != CANCELLED) & F.col("customer_id").isNotNull() & F.col("shipment_date").isNotNull()
+    )
+    quarter = F.format_string("%04d-Q%d", F.year("shipment_date"), F.quarter("shipment_date"))
+    per = billed.groupBy(quarter.alias("quarter"), "customer_id").agg(
+        summed_money(F.col("freight_revenue_inr")).alias("revenue")
+    )
+    ranged = (
+        per.repartitionByRange("quarter", F.desc("revenue"), "customer_id")
+        .withColumn("part", F.spark_partition_id())
+    )
+    runs = ranged.groupBy("quarter", "part").agg(F.count(F.lit(1)).alias("run_rows"))
+    before = Window.partitionBy("quarter").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = runs.select(
+        "quarter", "part",
+        F.coalesce(F.sum("run_rows").over(before), F.lit(0)).alias("offset"),
+        F.sum("run_rows").over(Window.partitionBy("quarter")).alias("customers"),
+    )
+    within = Window.partitionBy("part", "quarter").orderBy(F.desc("revenue"), "customer_id")
+    ranked = (
+        ranged.withColumn("pos", F.row_number().over(within))
+        .join(offsets, ["quarter", "part"])
+        .withColumn("rank", F.col("offset") + F.col("pos"))
+    )
+    tops = [
+        summed_money(F.when(F.col("rank") <= F.ceil(F.col("customers") * F.lit(share)), F.col("revenue")))
+        .alias(f"top_{i}")
+        for i, share in enumerate(shares)
+    ]
+    g = ranked.groupBy("quarter").agg(
+        F.first("customers").alias("customers"),
+        summed_money(F.col("revenue")).alias("total_revenue"),
+        *tops,
+    )
+    names = [f"top{round(share * 100)}_share_pct" for share in shares]
+    return g.select(
+        "quarter", "customers", "total_revenue",
+        *[percent(F.col(f"top_{i}"), F.col("total_revenue")).alias(n) for i, n in enumerate(names)],
+    ).orderBy("quarter")
