@@ -274,11 +274,11 @@ def _changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_shipment_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the snapshot as version 0 and the merged fact as version 1; returns version 1."""
+    """Merges the change feed into the snapshot (version 0, as stored) and writes the
+    result as version 1 of the versioned fact; returns version 1."""
     root = f"{run_dir(spark, 'apply_shipment_changes')}/shipments"
-    changes.write_version(changes.versioned_snapshot(read_table(spark, folder, "shipments")), root, 0)
-    merged = changes.merge_changes(changes.read_version(spark, root, 0), _changes(spark, folder))
-    changes.write_version(merged, root, 1)
+    snapshot = changes.versioned_snapshot(read_table(spark, folder, "shipments"))
+    changes.write_version(changes.merge_changes(snapshot, _changes(spark, folder)), root, 1)
     return changes.visible(changes.read_version(spark, root, 1))
 
 
@@ -289,11 +289,9 @@ def fact_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the kept rows and the quarantine of conflicting versions; returns kept rows."""
-    out = run_dir(spark, "dedupe_shipments")
-    shipments = read_table(spark, folder, "shipments")
-    changes.dedupe_shipments(shipments).write.mode("overwrite").parquet(f"{out}/shipments")
-    changes.conflicting_versions(shipments).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/shipments")
+    out = f"{run_dir(spark, 'dedupe_shipments')}/shipments"
+    changes.write_deduped(read_table(spark, folder, "shipments"), out)
+    return changes.read_deduped(spark, out)
 
 
 def stored_value_audit(spark: SparkSession, folder: str) -> DataFrame:

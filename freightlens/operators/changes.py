@@ -162,31 +162,46 @@ def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
 # --- Deduplication, audit and history --------------------------------------------
 
 
-def stored_versions(shipments: DataFrame) -> DataFrame:
-    """Each distinct stored row with its number of copies and the number of distinct
-    rows its id has (``versions``).
+def _id_summary(shipments: DataFrame) -> DataFrame:
+    """Per shipment id: the least and greatest stored row and the row count.
 
-    Both steps are hash aggregates: exact copies collapse map-side before the
-    first shuffle, so an id (or the NULL id) repeated across a large share of
-    the table never gathers its copies in one task.
+    A hash aggregate whose partial step runs before the shuffle, so copies of
+    a heavily repeated id collapse map-side. An id's rows are all identical
+    exactly when the least and greatest row agree (NULL fields compare equal).
     """
-    distinct_rows = shipments.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    per_id = distinct_rows.groupBy(F.col("shipment_id").alias("_id")).agg(F.count(F.lit(1)).alias("versions"))
-    return distinct_rows.join(per_id, F.col("shipment_id").eqNullSafe(F.col("_id")), "inner").drop("_id")
+    row = F.struct(*FACT_COLUMNS)
+    return shipments.groupBy("shipment_id").agg(
+        F.min(row).alias("lo"), F.max(row).alias("hi"), F.count(F.lit(1)).alias("copies")
+    )
 
 
 def dedupe_shipments(shipments: DataFrame) -> DataFrame:
     """One row per id whose stored rows are all identical; conflicting ids and rows
     without id drop."""
-    v = stored_versions(shipments)
-    return v.filter(F.col("shipment_id").isNotNull() & (F.col("versions") == 1)).select(*FACT_COLUMNS)
+    s = _id_summary(shipments)
+    return s.filter(F.col("shipment_id").isNotNull() & F.col("lo").eqNullSafe(F.col("hi"))).select("lo.*")
 
 
 def conflicting_versions(shipments: DataFrame) -> DataFrame:
     """The quarantine: every distinct stored version of an id whose rows differ, and
-    every row without id, each with its number of copies."""
-    v = stored_versions(shipments)
-    return v.filter(F.col("shipment_id").isNull() | (F.col("versions") > 1)).select(*FACT_COLUMNS, "copies")
+    every distinct row without id, each with its number of copies."""
+    s = _id_summary(shipments)
+    conflicting = s.filter(F.col("shipment_id").isNotNull() & ~F.col("lo").eqNullSafe(F.col("hi")))
+    rows = shipments.join(conflicting.select("shipment_id"), "shipment_id", "left_semi").unionByName(
+        shipments.filter(F.col("shipment_id").isNull())
+    )
+    return rows.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def write_deduped(shipments: DataFrame, root: str) -> None:
+    """Writes the kept rows to ``<root>/kept`` and the quarantine to ``<root>/quarantine``."""
+    dedupe_shipments(shipments).write.mode("overwrite").parquet(f"{root}/kept")
+    conflicting_versions(shipments).write.mode("overwrite").parquet(f"{root}/quarantine")
+
+
+def read_deduped(spark: SparkSession, root: str) -> DataFrame:
+    """The kept rows written by ``write_deduped``."""
+    return spark.read.schema(SHIPMENTS).parquet(f"{root}/kept")
 
 
 def audit_rules(as_of: str | dt.date = "2026-03-31") -> dict[str, Column]:
