@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from decimal import Decimal as D
 
+import pytest
+
 from freightlens.plans import dashboard, detail, reports
 from tests import fixtures
 
@@ -139,3 +141,15 @@ def test_results_survive_repartitioning(spark):
     moved = fixtures.star(spark, s.shipments.repartition(7))
     assert sorted(_rows(reports.segment_profitability(detail.shipment_detail(moved)))) == sorted(
         _rows(reports.segment_profitability(detail.shipment_detail(s))))
+
+
+def test_measures_by_any_dimension_and_rejects_unknown_names(spark):
+    ext = detail.flat_extract(fixtures.star(spark))
+    got = _rows(dashboard.measures_by(ext, ["customer_segment"], ["sum_freight_revenue", "delayed_count",
+                                                                   "blended_margin"]))
+    assert got == [("Enterprise", D("100.00"), 0, -0.1), ("Retail", D("300.00"), 0, 0.3333),
+                   ("Wholesale", D("600.00"), 1, 0.1667)]
+    with pytest.raises(ValueError):
+        dashboard.measures_by(ext, ["warehouse_id"])
+    with pytest.raises(ValueError):
+        dashboard.measures_by(ext, ["state"], ["median_profit"])
