@@ -1,8 +1,10 @@
 """Session settings and the shared folder that jobs write to.
 
-Jobs never pick a machine-local temporary folder: they write under the
-folder the cluster names in ``spark.checkpoint.dir`` (or, when set,
-``spark.freightlens.outputDir``), which every executor can reach.
+Jobs write under the folder the cluster names in ``spark.checkpoint.dir``
+(or, when set, ``spark.freightlens.outputDir``), which every executor can
+reach. Only a single-machine (``local``) session without either setting
+falls back to a temporary folder on that machine; on a cluster a missing
+setting is an error, never a machine-local folder.
 """
 
 from __future__ import annotations
