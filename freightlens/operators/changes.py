@@ -6,10 +6,11 @@ with the moment it happened (``changed_at``) and a message id
 ``(changed_at, change_id)`` wins; arrival order does not matter, and a
 message that arrives twice has no further effect.
 
-The winner per shipment is a ``max`` over a struct whose leading fields are
-``(changed_at, change_id)``. That is an ordinary hash aggregate with a
-map-side partial step, so resent copies collapse before the shuffle and no
-shipment's history is ever gathered into one task.
+A resent message counts once, as its first-arrived copy (a ``min`` over a
+struct led by ``received_at``, per ``change_id``). The winner per shipment is
+then a ``max`` over a struct led by ``(changed_at, change_id)``. Both are
+ordinary hash aggregates with a map-side partial step, so copies collapse
+before each shuffle and no shipment's history is gathered into one task.
 
 The merged fact is stored as a *versioned* table: next to the 14 fact
 columns each row records the change that produced it (``version_at``,
