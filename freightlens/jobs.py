@@ -388,3 +388,7 @@ def change_latency_by_source(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_revenue_concentration(read_table(spark, folder, "shipments"))
+
+
+def site_delay_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.site_delay_alerts(_detail(spark, folder))

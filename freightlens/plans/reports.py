@@ -547,3 +547,37 @@ def customer_revenue_concentration(shipments: DataFrame, shares: tuple[float, ..
         "quarter", "customers", "total_revenue",
         *[percent(F.col(f"top_{i}"), F.col("total_revenue")).alias(n) for i, n in enumerate(names)],
     ).orderBy("quarter")
+
+
+def site_delay_alerts(detail: DataFrame, threshold_points: float = 5.0, trailing_months: int = 3) -> DataFrame:
+    """Site-months whose delay share rose more than ``threshold_points`` percentage points
+    above the pooled delay share of the site's previous ``trailing_months`` present months.
+
+    Works on the monthly per-site counts (one row per site and month), so the
+    trailing window never sees more than a few dozen rows per site.
+    """
+    monthly = (
+        detail.filter(F.col("delivery_status").isin("Delivered", "Delayed"))
+        .groupBy("warehouse_name", month_period(F.col("shipment_date")).alias("month"))
+        .agg(F.count(F.lit(1)).alias("finished"),
+             F.count_if(F.col("delivery_status") == "Delayed").alias("delayed"))
+    )
+    w = Window.partitionBy("warehouse_name").orderBy("month").rowsBetween(-trailing_months, -1)
+    prev_delayed, prev_finished = F.sum("delayed").over(w), F.sum("finished").over(w)
+    share = F.try_divide(as_exact(F.col("delayed")) * 100, as_exact(F.col("finished")))
+    trailing = F.try_divide(as_exact(prev_delayed) * 100, as_exact(prev_finished))
+    scored = monthly.select(
+        "warehouse_name", "month", share.alias("share"), trailing.alias("trailing"),
+        F.count(F.lit(1)).over(w).alias("history"),
+    )
+    rise = F.col("share") - F.col("trailing")
+    return (
+        scored.filter((F.col("history") == trailing_months) & (rise > F.lit(threshold_points)))
+        .select(
+            "warehouse_name", "month",
+            rounded(F.col("share"), 1).alias("delay_share_pct"),
+            rounded(F.col("trailing"), 1).alias("trailing_share_pct"),
+            rounded(rise, 1).alias("rise_points"),
+        )
+        .orderBy("warehouse_name", "month")
+    )
