@@ -392,3 +392,7 @@ def customer_revenue_concentration(spark: SparkSession, folder: str) -> DataFram
 
 def site_delay_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.site_delay_alerts(_detail(spark, folder))
+
+
+def customer_delay_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.customer_delay_exposure(_extract(spark, folder))

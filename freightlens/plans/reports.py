@@ -581,3 +581,24 @@ def site_delay_alerts(detail: DataFrame, threshold_points: float = 5.0, trailing
         )
         .orderBy("warehouse_name", "month")
     )
+
+
+def customer_delay_exposure(extract: DataFrame) -> DataFrame:
+    """Per customer id and ship quarter: billed revenue, the part billed on Delayed
+    shipments, and that part's percentage, to prioritise account follow-up.
+
+    Keyed by id (namesakes stay apart); a partially aggregated group-by, so a
+    customer holding a large share of shipments collapses map-side.
+    """
+    billed = extract.filter(not_cancelled() & F.col("shipment_date").isNotNull())
+    quarter = F.format_string("%04d-Q%d", F.year("shipment_date"), F.quarter("shipment_date"))
+    g = billed.groupBy("customer_id", "customer_name", quarter.alias("quarter")).agg(
+        summed_money(F.col("freight_revenue_inr")).alias("billed_revenue"),
+        F.coalesce(
+            summed_money(F.when(F.col("delivery_status") == "Delayed", F.col("freight_revenue_inr"))),
+            F.lit(0).cast("decimal(22,2)"),
+        ).alias("delayed_revenue"),
+    )
+    return g.withColumn(
+        "delayed_share_pct", percent(F.col("delayed_revenue"), F.col("billed_revenue"))
+    ).orderBy("customer_id", "quarter")
