@@ -191,12 +191,14 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
         docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "toxic").where("text IS NOT NULL"),
         "toxicity",
     )
-    # Copies of one text share most words, so also their least hash; a term counts once for all of them.
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
+    # Near copies share most stretches of three words, so mostly also the least hash; a term counts once for all of them.
+    stretch = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size("words") - 2, F.lit(1))), lambda i: F.xxhash64(F.slice("words", i, 3))
+    )
     counts = (
-        sample.select("toxic", words.alias("words"))
-        .withColumn("kin", F.array_min(F.transform("words", lambda w: F.xxhash64(w))))
-        .select("toxic", "kin", F.explode("words").alias("word"))
+        sample.select("toxic", F.split(F.lower("text"), r"[^\p{L}]+").alias("words"))
+        .withColumn("kin", F.array_min(stretch))
+        .select("toxic", "kin", F.explode(F.array_distinct("words")).alias("word"))
         .where("length(word) > 2")
         .groupBy("word", "kin")
         .agg(F.max("toxic").alias("toxic"), F.min("toxic").alias("least"))
