@@ -80,11 +80,17 @@ def learn(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
                 sums = total.setdefault(lang, np.zeros(BUCKETS, np.int64))
                 for g in grams(text):
                     sums += np.bincount(g, minlength=BUCKETS)
-        yield pd.DataFrame({"lang": list(total), "counts": [s.tobytes() for s in total.values()]}, dtype=object)
+        for lang, sums in total.items():
+            used = np.flatnonzero(sums)
+            yield pd.DataFrame({"lang": pd.Series([lang] * len(used), dtype=object), "bucket": used, "n": sums[used]})
 
+    counted = sample.select("lang", "text").mapInPandas(count, "lang string, bucket int, n long")
     totals: dict[str, np.ndarray] = {}
-    for row in sample.select("lang", "text").mapInPandas(count, "lang string, counts binary").toLocalIterator():
-        totals[row.lang] = totals.get(row.lang, 0) + np.frombuffer(row.counts, np.int64)
+    # One row for each language, with its buckets and counts.
+    for row in counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).groupBy("lang").agg(
+        F.collect_list("bucket").alias("buckets"), F.collect_list("n").alias("counts")
+    ).collect():
+        totals[row.lang] = np.bincount(row.buckets, row.counts, BUCKETS)
     languages = sorted(totals)
     if not languages:
         return LanguageModel([], np.zeros((0, 0)), np.zeros((BUCKETS, 0), np.float32), np.zeros(0))

@@ -182,11 +182,13 @@ def learn(docs: DataFrame, vocabulary_path: str, rounds: int = FITTING_ROUNDS) -
             pieces, usage = Pieces(names), np.zeros(len(names))
             for words in batches:
                 log_marginals([w.encode() for w in words["word"]], pieces, now, usage)
-            yield pd.DataFrame({"usage": [usage.tobytes()]})
+            used = np.flatnonzero(usage)
+            yield pd.DataFrame({"piece": used, "usage": usage[used]})
 
         usage = np.full(len(names), 0.01)
-        for row in counts.where(F.col("word") != END).select("word").mapInPandas(use, "usage binary").toLocalIterator():
-            usage += np.frombuffer(row.usage)
+        used = counts.where(F.col("word") != END).select("word").mapInPandas(use, "piece int, usage double")
+        for row in used.groupBy("piece").agg(F.sum("usage").alias("usage")).collect():
+            usage[row.piece] += row.usage
         weights = np.log(usage / usage.sum())
     frequent = {r["word"]: r["count"] for r in counts.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).collect()}
     return LanguageModel(counts, tokens, distinct, n1 / (n1 + 2 * n2) if n1 else 0.5, names, weights, frequent)

@@ -74,7 +74,7 @@ def _rotation(blocks: DataFrame, width: int) -> np.ndarray:
         yield pd.DataFrame({"g": [total.tobytes()]})
 
     total = np.zeros((width, width))
-    for row in blocks.select("vectors").mapInPandas(gram, "g binary").toLocalIterator():
+    for row in blocks.select("vectors").mapInPandas(gram, "g binary").collect():
         total += np.frombuffer(row.g).reshape(width, width)
     return np.linalg.svd(total)[0]
 
