@@ -221,7 +221,10 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_shipment_csv(spark: SparkSession, folder: str) -> DataFrame:
-    return carrier_csv.parse_shipment_csv(_lines(spark, folder))
+    """Writes every carrier line, accepted or quarantined with its failing fields; returns the accepted rows."""
+    out = f"{run_dir(spark, 'parse_shipment_csv')}/lines"
+    carrier_csv.write_parsed(_lines(spark, folder), out)
+    return carrier_csv.read_accepted(spark, out)
 
 
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,13 +276,14 @@ def _changes(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "shipment_changes")
 
 
-def apply_shipment_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Merges the change feed into the snapshot (version 0, as stored) and writes the
-    result as version 1 of the versioned fact; returns version 1."""
-    root = f"{run_dir(spark, 'apply_shipment_changes')}/shipments"
-    snapshot = changes.versioned_snapshot(read_table(spark, folder, "shipments"))
-    changes.write_version(changes.merge_changes(snapshot, _changes(spark, folder)), root, 1)
-    return changes.visible(changes.read_version(spark, root, 1))
+def apply_shipment_changes(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Merges the change feed into the versioned fact at ``root`` and returns the new version.
+
+    Runs that name the same ``root`` continue from its latest version; without
+    one, the fact starts from the folder's snapshot in a new place."""
+    root = root or f"{run_dir(spark, 'apply_shipment_changes')}/shipments"
+    version = changes.apply_to_latest(spark, root, read_table(spark, folder, "shipments"), _changes(spark, folder))
+    return changes.visible(changes.read_version(spark, root, version))
 
 
 def fact_as_of(spark: SparkSession, folder: str) -> DataFrame:

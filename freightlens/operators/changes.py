@@ -160,6 +160,27 @@ def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
     return spark.read.schema(VERSIONED).parquet(version_path(root, version))
 
 
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """The highest version written in full under ``root``, or None if there is none."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    done = files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(folder, "v*/_SUCCESS")) or []
+    return max((int(f.getPath().getParent().getName()[1:]) for f in done), default=None)
+
+
+def apply_to_latest(spark: SparkSession, root: str, snapshot: DataFrame, changes: DataFrame) -> int:
+    """Merges ``changes`` into the latest version under ``root`` and writes the next one; returns its number.
+
+    Versions and delete markers carry over, so a change older than one applied
+    by an earlier run never wins. The first run starts from ``snapshot``.
+    """
+    latest = latest_version(spark, root)
+    current = versioned_snapshot(snapshot) if latest is None else read_version(spark, root, latest)
+    version = (latest or 0) + 1
+    write_version(merge_changes(current, changes), root, version)
+    return version
+
+
 # --- Deduplication, audit and history --------------------------------------------
 
 
@@ -249,30 +270,26 @@ def status_history(changes: DataFrame) -> DataFrame:
     shipment (ordered by changed_at, then change_id); the last change of a
     shipment is current unless it is a delete.
 
-    The changes are range-partitioned on (shipment_id, changed_at, change_id),
-    so a shipment with a very long history spans several consecutive range
-    partitions instead of one task. The next change is found within each
-    (partition, shipment) run by a window; the last change of a run takes the
-    first change of the same shipment's run in the following partition, from
-    a small aggregate of run starts.
+    A long history is cut by the hour of ``changed_at``, a value in the data, so
+    it spreads over many tasks. The next change is found by a window within each
+    hour of a shipment; the last change of an hour takes the first change of
+    the shipment's next hour, from one row per shipment and hour.
     """
     d = first_arrivals(changes.select("change_id", "received_at", "shipment_id", "changed_at", "op",
                                       "delivery_status"))
-    ranged = (
-        d.repartitionByRange("shipment_id", "changed_at", "change_id")
-        .withColumn("part", F.spark_partition_id())
-    )
-    run = Window.partitionBy("part", "shipment_id").orderBy("changed_at", "change_id")
-    within = ranged.withColumn("next_at", F.lead("changed_at").over(run)).withColumn(
+    hourly = d.withColumn("hour", F.floor(F.unix_micros("changed_at") / F.lit(3_600_000_000)))
+    run = Window.partitionBy("shipment_id", "hour").orderBy("changed_at", "change_id")
+    within = hourly.withColumn("next_at", F.lead("changed_at").over(run)).withColumn(
         "run_end", F.lead("change_id").over(run).isNull()
     )
+    following = F.lead("first_at").over(Window.partitionBy("shipment_id").orderBy("hour"))
     starts = (
-        ranged.groupBy("part", "shipment_id")
-        .agg(F.min(F.struct("changed_at", "change_id")).alias("first"))
-        .select((F.col("part") - 1).alias("part"), "shipment_id",
-                F.col("first").getField("changed_at").alias("following_at"))
+        hourly.groupBy("shipment_id", "hour")
+        .agg(F.min("changed_at").alias("first_at"))
+        .select(F.col("shipment_id").alias("id"), F.col("hour").alias("start_hour"), following.alias("following_at"))
     )
-    stitched = within.join(starts, ["part", "shipment_id"], "left")
+    same = F.col("shipment_id").eqNullSafe(F.col("id")) & F.col("hour").eqNullSafe(F.col("start_hour"))
+    stitched = within.join(starts, same, "left")
     nxt = F.when(F.col("run_end"), F.col("following_at")).otherwise(F.col("next_at"))
     is_last = F.col("run_end") & F.col("following_at").isNull()
     return stitched.select(

@@ -135,6 +135,8 @@ def lloyd(points: DataFrame, k: int = 4, max_rounds: int = 200) -> DataFrame:
                 far = points.orderBy(F.desc(_sq_distance(centres[i])), "customer_id").select(*FEATURES).first()
                 new.append(list(far))
         previous, centres = centres, new
+    else:
+        raise RuntimeError(f"k-means reached no fixed point in {max_rounds} rounds; raise max_rounds")
     return points.withColumn("cluster", nearest(centres))
 
 

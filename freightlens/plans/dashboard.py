@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens.functions.dates import month_period
@@ -135,13 +135,12 @@ def segment_margin(extract: DataFrame) -> DataFrame:
 def volume_by_region(extract: DataFrame) -> DataFrame:
     """Shipments per warehouse region and whole-percent share of the counted total.
 
-    The total is a scalar subquery over the same filtered rows, not a window
-    over all groups.
+    The total is summed over the few regions' counts, so the fact is read once.
     """
-    rows = extract.filter(F.col("warehouse_region").isNotNull())
-    total = rows.select(F.count(F.lit(1))).scalar()
+    total = F.sum("shipments").over(Window.partitionBy())
     return (
-        rows.groupBy("warehouse_region")
+        extract.filter(F.col("warehouse_region").isNotNull())
+        .groupBy("warehouse_region")
         .agg(F.count(F.lit(1)).alias("shipments"))
         .withColumn("share_pct", percent(as_exact(F.col("shipments")), as_exact(total), 0).cast("int"))
         .orderBy(F.desc("shipments"), F.asc("warehouse_region"))

@@ -501,11 +501,9 @@ def customer_revenue_concentration(shipments: DataFrame, shares: tuple[float, ..
     ranked by revenue, then customer id).
 
     Exact ranks without gathering a quarter in one task: customer revenue per
-    quarter is a partial aggregate; the rows are then range-partitioned on
-    (quarter, revenue desc, customer), so a large quarter spans consecutive
-    partitions. Each row's rank is its position inside its (partition,
-    quarter) run plus the row count of the same quarter in earlier
-    partitions, taken from a small per-run count.
+    quarter is a partial aggregate; each quarter is then cut into bands of
+    similar revenue. A row's rank is its position inside its band plus the row
+    count of the quarter's bands of higher revenue.
     """
     s = F.col("delivery_status")
     billed = shipments.filter(
@@ -515,10 +513,9 @@ def customer_revenue_concentration(shipments: DataFrame, shares: tuple[float, ..
     per = billed.groupBy(quarter.alias("quarter"), "customer_id").agg(
         summed_money(F.col("freight_revenue_inr")).alias("revenue")
     )
-    ranged = (
-        per.repartitionByRange("quarter", F.desc("revenue"), "customer_id")
-        .withColumn("part", F.spark_partition_id())
-    )
+    # Sixteen bands for each doubling; a smaller band number means more revenue. NULL revenue comes last.
+    size = F.floor(F.log2(F.abs(F.col("revenue")).cast("double") + 1) * 16)
+    ranged = per.withColumn("part", F.coalesce(-F.signum(F.col("revenue").cast("double")) * size, F.lit(1e9)))
     runs = ranged.groupBy("quarter", "part").agg(F.count(F.lit(1)).alias("run_rows"))
     before = Window.partitionBy("quarter").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = runs.select(

@@ -126,7 +126,19 @@ CARRIER_LINES = T.StructType(
     + [T.StructField(c, T.StringType()) for c in FACT_FILE_ORDER]
 )
 
+DATE_DIM = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("month", T.IntegerType()),
+        T.StructField("month_name", T.StringType()),
+        T.StructField("quarter", T.IntegerType()),
+        T.StructField("day_of_week", T.StringType()),
+    ]
+)
+
 TABLES = {
+    "date_dim": DATE_DIM,
     "warehouses": WAREHOUSES,
     "customers": CUSTOMERS,
     "shipments": SHIPMENTS,

@@ -148,9 +148,12 @@ def change_volume_by_day(spark: SparkSession, out: str) -> DataFrame:
 
 def hourly_counts(stream: DataFrame, lateness: str = "1 hour") -> DataFrame:
     """Changes per source and hour of ``changed_at``; an hour closes ``lateness`` after
-    the newest change seen passes its end, later changes for it are dropped."""
+    the newest change seen passes its end, later changes for it are dropped.
+    Copies of a message count once: they share its time, so a copy that comes
+    after the message was forgotten is late itself."""
     return (
         stream.withWatermark("changed_at", lateness)
+        .dropDuplicatesWithinWatermark(["change_id"])
         .groupBy(F.window("changed_at", "1 hour").alias("w"), "source")
         .agg(F.count(F.lit(1)).alias("changes"))
         .select(F.col("w.start").alias("hour_start"), F.col("w.end").alias("hour_end"), "source", "changes")

@@ -19,8 +19,9 @@ resent messages have no further effect.
 After each version, registered reports are recomputed from the current fact
 and written beside it under the same version number; a small version log
 records finished versions, and readers take the highest. Folding the
-changed shipments into a new base is an ordinary batch job
-(``operators.changes.apply_changes``) run as often as reads warrant.
+changed shipments into a new table is a batch job (``refold``), run between
+streams as often as reads warrant. Versions and delete markers move along, so
+changes that arrive later are still compared with them.
 """
 
 from __future__ import annotations
@@ -79,6 +80,20 @@ def init_fact_table(shipments: DataFrame, root: str, reports: dict[str, Report]
     _log_version(spark, root, 0)
 
 
+def refold(spark: SparkSession, root: str, new_root: str, reports: dict[str, Report] | None = None) -> None:
+    """Starts a fact at ``new_root`` with the live rows of ``root``'s latest version as its base.
+
+    The changed shipments' versions and delete markers become version 0 of the
+    new changed table, which a stream with a new checkpoint continues.
+    """
+    version = latest_version(spark, root)
+    changed = _changed(spark, root, version)
+    merge.versioned_snapshot(fact_at(spark, root, version)).write.parquet(f"{new_root}/base")
+    merge.write_version(changed, f"{new_root}/changed", 0)
+    _write_reports(fact_at(spark, new_root, 0), new_root, 0, reports or {})
+    _log_version(spark, new_root, 0)
+
+
 def latest_version(spark: SparkSession, root: str) -> int:
     """Highest finished version."""
     return int(spark.read.schema(LOG_SCHEMA).parquet(f"{root}/{LOG}").agg(F.max("version")).first()[0])

@@ -148,3 +148,13 @@ def test_status_history_for_a_shipment_with_a_long_history(spark):
     assert [cid for cid, r in long.items() if r["is_current"]] == [order[-1][1]]
     short = {r["change_id"]: (r["valid_to"], r["is_current"]) for r in got if r["shipment_id"] == 78}
     assert short == {5000: (T0 + dt.timedelta(minutes=1), False), 5001: (None, False)}
+
+
+def test_versions_carry_over_between_runs(spark, tmp_path):
+    root, snap = str(tmp_path / "fact"), fixtures.shipments_df(spark)
+    newer = _df(spark, [_change(10, "update", 1, 60, status="Delayed"), _change(11, "delete", 2, 60)])
+    older = _df(spark, [_change(8, "update", 1, 5, status="Returned"), _change(9, "update", 2, 5)])
+    assert changes.apply_to_latest(spark, root, snap, newer) == 1
+    first = sorted(map(str, changes.visible(changes.read_version(spark, root, 1)).collect()))
+    assert changes.apply_to_latest(spark, root, snap, older) == 2
+    assert sorted(map(str, changes.visible(changes.read_version(spark, root, 2)).collect())) == first

@@ -105,3 +105,29 @@ def test_hourly_counts_close_hours_and_drop_late_changes(spark, tmp_path):
         _run(lambda: change_log.start_hourly_stream(change_stream(spark, landing), out, ckpt))
     got = spark.read.parquet(out).filter(F.col("hour_start") == T0).collect()
     assert [(r["source"], r["changes"]) for r in got] == [("scanner", 2)]
+
+
+def test_refolded_fact_still_refuses_older_changes(spark, tmp_path):
+    old, new, landing = str(tmp_path / "old"), str(tmp_path / "new"), str(tmp_path / "landing")
+    fact_stream.init_fact_table(fixtures.shipments_df(spark), old)
+    newest = [_change(10, "update", 1, 60, status="Delayed"), _change(11, "delete", 2, 60)]
+    _land(spark, newest, schemas.SHIPMENT_CHANGES, f"{landing}/a")
+    _run(lambda: fact_stream.start_fact_stream(change_stream(spark, f"{landing}/a"), old, str(tmp_path / "c1")))
+    before = _facts(fact_stream.current_fact(spark, old))
+    fact_stream.refold(spark, old, new)
+    assert _facts(fact_stream.current_fact(spark, new)) == before
+    late = [_change(8, "update", 1, 5, received=90, status="Returned"), _change(9, "update", 2, 5, received=90)]
+    _land(spark, late, schemas.SHIPMENT_CHANGES, f"{landing}/b")
+    _run(lambda: fact_stream.start_fact_stream(change_stream(spark, f"{landing}/b"), new, str(tmp_path / "c2")))
+    assert _facts(fact_stream.current_fact(spark, new)) == before
+
+
+def test_hourly_counts_take_a_resent_message_once(spark, tmp_path):
+    out, landing, ckpt = str(tmp_path / "out"), str(tmp_path / "landing"), str(tmp_path / "ckpt")
+    first = [_change(1, "update", 1, 5), _change(1, "update", 1, 5, received=9)]
+    again = [_change(1, "update", 1, 5, received=30), _change(2, "update", 2, 40)]
+    later = [_change(3, "update", 3, 600)]
+    for i, rows in enumerate((first, again, later)):
+        _land(spark, rows, schemas.SHIPMENT_CHANGES, f"{landing}/{i}")
+        _run(lambda: change_log.start_hourly_stream(change_stream(spark, landing), out, ckpt))
+    assert [r["changes"] for r in spark.read.parquet(out).filter(F.col("hour_start") == T0).collect()] == [2]
