@@ -32,7 +32,7 @@ FITTING_ROUNDS = 2
 WORDS_AT_ONCE = 20_000
 COUNTED_AT_ONCE = 400_000  # distinct words that a task counts before it passes them on
 STRETCH = 120  # bytes; longer words are spelled in stretches, which no piece crosses
-TABLE_BITS = 22
+TABLE_BITS = 19
 START = b"\x00"  # stands for the mark at the start of a word
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 END = " "  # the token that ends a text; no word holds a blank
@@ -42,18 +42,19 @@ class Pieces:
     """Pieces of a vocabulary as bytes, found by a hash of any stretch of a word."""
 
     def __init__(self, pieces: list[bytes]):
-        self.longest = max(map(len, pieces))
-        keys = np.array([self._hash(p) for p in pieces], np.uint64)
-        # Pieces whose place in the table is taken go to a next table, with other places.
-        self.tables, left = [], np.arange(len(pieces))
+        # Starts of pieces are known too, so that a stretch no piece goes on from is given up.
+        numbers = {p[:n]: -1 for p in pieces for n in range(1, len(p))} | {p: i for i, p in enumerate(pieces)}
+        self.numbers = np.array(list(numbers.values()), np.int64)
+        self.keys = np.array([self._hash(p) for p in numbers], np.uint64)
+        # Entries whose place in a table is taken go to the next table, with other places.
+        self.tables, left = [], np.arange(len(numbers))
         while len(left):
-            places = self._places(keys[left], len(self.tables))
+            places = self._places(self.keys[left], len(self.tables))
             first = np.unique(places, return_index=True)[1]
             held = np.full(1 << TABLE_BITS, -1, np.int32)
             held[places[first]] = left[first]
             self.tables.append(held)
             left = np.delete(left, first)
-        self.keys = keys
 
     @staticmethod
     def _hash(piece: bytes) -> int:
@@ -66,12 +67,12 @@ class Pieces:
     def _places(keys: np.ndarray, table: int) -> np.ndarray:
         return (keys * np.uint64(0x9E3779B97F4A7C15 + 2 * table) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The number of the piece with each hash, or -1."""
-        found = np.full(len(keys), -1, np.int64)
-        for t, held in enumerate(self.tables):
-            piece = held[self._places(keys, t)]
-            found = np.where((piece >= 0) & (self.keys[piece] == keys), piece, found)
+    def find(self, keys: np.ndarray, table: int = 0) -> np.ndarray:
+        """The entry with each hash, or -1."""
+        found = self.tables[table][self._places(keys, table)]
+        other = np.flatnonzero((found >= 0) & (self.keys[found] != keys))
+        if len(other):
+            found[other] = self.find(keys[other], table + 1) if table + 1 < len(self.tables) else -1
         return found
 
 
@@ -102,13 +103,16 @@ def _arcs(words: list[bytes], pieces: Pieces) -> Iterator[tuple[np.ndarray, int,
             letters = np.frombuffer(b"".join(w for _, w in part), np.uint8).reshape(-1, size).astype(np.uint64)
             arcs = []
             for start in range(size):
-                key = np.zeros(len(part), np.uint64)
-                for end in range(start + 1, min(size, start + pieces.longest) + 1):
-                    key = key * np.uint64(1_000_003) + letters[:, end - 1] + np.uint64(1)
-                    piece = pieces.find(key)
-                    rows = np.flatnonzero(piece >= 0)
-                    if len(rows):
-                        arcs.append((start, end, rows, piece[rows]))
+                rows, key = np.arange(len(part)), np.zeros(len(part), np.uint64)
+                for end in range(start + 1, size + 1):
+                    key = key * np.uint64(1_000_003) + letters[rows, end - 1] + np.uint64(1)
+                    entry = pieces.find(key)
+                    rows, key, entry = rows[entry >= 0], key[entry >= 0], entry[entry >= 0]
+                    if not len(rows):
+                        break
+                    piece = pieces.numbers[entry]
+                    if (piece >= 0).any():
+                        arcs.append((start, end, rows[piece >= 0], piece[piece >= 0]))
             yield np.array([i for i, _ in part]), size, arcs
 
 
