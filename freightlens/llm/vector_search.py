@@ -23,7 +23,7 @@ from freightlens.llm.common import stored
 
 BLOCK_ROWS = 8192
 QUERY_ROWS = 512
-HEAD = 16  # rotated components of the partial product
+HEAD = 0.75  # share of the rotated components that the partial product takes
 SCALE = 64.0
 BLOCK_TYPE = "block long, longest double, ids binary, rows binary, vectors binary"
 
@@ -83,8 +83,9 @@ def best_of_block(q: np.ndarray, q_rows: np.ndarray, floor: np.ndarray, x: np.nd
                   rotation: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(query, places, scores) of up to ``k`` best vectors of a block that reach the query's ``floor``."""
     a, b = q.astype(float) @ rotation, x.astype(float) @ rotation
-    rest = [np.sqrt((m[:, HEAD:] ** 2).sum(axis=1)) for m in (a, b)]
-    bound = a[:, :HEAD] @ b[:, :HEAD].T + rest[0][:, None] * rest[1][None, :]
+    head = int(np.ceil(HEAD * q.shape[1]))
+    rest = [np.sqrt((m[:, head:] ** 2).sum(axis=1)) for m in (a, b)]
+    bound = a[:, :head] @ b[:, :head].T + rest[0][:, None] * rest[1][None, :]
     slack = 1e-9 * np.sqrt((a**2).sum(axis=1) * (b**2).sum(axis=1).max(initial=0)) + 1e-6
     for i in range(len(q)):
         open_ = np.flatnonzero(bound[i] >= floor[i] - slack[i])
