@@ -184,46 +184,53 @@ def apply_to_latest(spark: SparkSession, root: str, snapshot: DataFrame, changes
 # --- Deduplication, audit and history --------------------------------------------
 
 
-def _id_summary(shipments: DataFrame) -> DataFrame:
-    """Per shipment id: the least and greatest stored row and the row count.
+CONFLICTING = "conflicting"
+DEDUPED = T.StructType([*SHIPMENTS.fields, T.StructField("copies", T.LongType()), T.StructField(CONFLICTING, T.BooleanType())])
 
-    A hash aggregate whose partial step runs before the shuffle, so copies of
-    a heavily repeated id collapse map-side. An id's rows are all identical
-    exactly when the least and greatest row agree (NULL fields compare equal).
+
+def _versions(shipments: DataFrame) -> DataFrame:
+    """Every distinct row with its number of copies, and whether other rows of its id differ or it has no id.
+
+    Copies collapse before the shuffle, in a hash aggregate over plain columns.
+    An id's rows differ where its most frequent row is not all of them; this
+    second count reuses the shuffle of the first.
     """
-    row = F.struct(*FACT_COLUMNS)
-    return shipments.groupBy("shipment_id").agg(
-        F.min(row).alias("lo"), F.max(row).alias("hi"), F.count(F.lit(1)).alias("copies")
+    rows = shipments.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    differing = (
+        rows.groupBy(F.col("shipment_id").alias("id"))
+        .agg((F.sum("copies") > F.max("copies")).alias("differs"))
+        .filter("differs")
+    )
+    return rows.join(differing, F.col("shipment_id").eqNullSafe(F.col("id")), "left").select(
+        *FACT_COLUMNS, "copies", (F.col("differs").isNotNull() | F.col("shipment_id").isNull()).alias(CONFLICTING)
     )
 
 
 def dedupe_shipments(shipments: DataFrame) -> DataFrame:
     """One row per id whose stored rows are all identical; conflicting ids and rows
     without id drop."""
-    s = _id_summary(shipments)
-    return s.filter(F.col("shipment_id").isNotNull() & F.col("lo").eqNullSafe(F.col("hi"))).select("lo.*")
+    return _versions(shipments).filter(~F.col(CONFLICTING)).select(*FACT_COLUMNS)
 
 
 def conflicting_versions(shipments: DataFrame) -> DataFrame:
     """The quarantine: every distinct stored version of an id whose rows differ, and
     every distinct row without id, each with its number of copies."""
-    s = _id_summary(shipments)
-    conflicting = s.filter(F.col("shipment_id").isNotNull() & ~F.col("lo").eqNullSafe(F.col("hi")))
-    rows = shipments.join(conflicting.select("shipment_id"), "shipment_id", "left_semi").unionByName(
-        shipments.filter(F.col("shipment_id").isNull())
-    )
-    return rows.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return _versions(shipments).filter(CONFLICTING).drop(CONFLICTING)
 
 
 def write_deduped(shipments: DataFrame, root: str) -> None:
-    """Writes the kept rows to ``<root>/kept`` and the quarantine to ``<root>/quarantine``."""
-    dedupe_shipments(shipments).write.mode("overwrite").parquet(f"{root}/kept")
-    conflicting_versions(shipments).write.mode("overwrite").parquet(f"{root}/quarantine")
+    """Writes the kept rows and the quarantine in one pass, in folders of their own under ``root``."""
+    _versions(shipments).write.mode("overwrite").partitionBy(CONFLICTING).parquet(root)
 
 
 def read_deduped(spark: SparkSession, root: str) -> DataFrame:
     """The kept rows written by ``write_deduped``."""
-    return spark.read.schema(SHIPMENTS).parquet(f"{root}/kept")
+    return spark.read.schema(DEDUPED).parquet(root).filter(~F.col(CONFLICTING)).select(*FACT_COLUMNS)
+
+
+def read_conflicting(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantine written by ``write_deduped``."""
+    return spark.read.schema(DEDUPED).parquet(root).filter(CONFLICTING).drop(CONFLICTING)
 
 
 def audit_rules(as_of: str | dt.date = "2026-03-31") -> dict[str, Column]:

@@ -275,23 +275,25 @@ def revenue_forecast(shipments: DataFrame, split_date: str = SPLIT_DATE, horizon
 
     Each month is forecast as the same month a year earlier times the growth
     of the last twelve known months over the twelve before them. Only rows
-    dated before ``split_date`` are used. The monthly series is a few dozen
-    rows, aggregated on the cluster; the forecast is a join on that series.
+    dated before ``split_date`` are used. One pass over the fact gives the
+    monthly series, and one row of sums over that series the forecast.
     """
     cut = dt.date.fromisoformat(split_date)
     first_target = cut.year * 12 + cut.month - 1
     known = monthly_revenue(shipments.filter(F.col("shipment_date") < F.lit(cut)))
-    recent = known.filter((F.col("m") >= first_target - 12) & (F.col("m") < first_target))
-    before = known.filter((F.col("m") >= first_target - 24) & (F.col("m") < first_target - 12))
-    growth = F.try_divide(recent.select(F.sum("revenue")).scalar(), before.select(F.sum("revenue")).scalar())
-    spark = shipments.sparkSession
-    targets = spark.range(first_target, first_target + horizon).select(F.col("id").alias("m"))
-    base = known.select((F.col("m") + 12).alias("m"), F.col("revenue").alias("last_year"))
-    label = F.format_string("%04d-%02d", F.floor(F.col("m") / 12).cast("int"), (F.col("m") % 12 + 1).cast("int"))
-    return (
-        targets.join(base, "m", "left")
-        .select(label.alias("month"),
-                (F.col("last_year").cast("double") * F.coalesce(growth.cast("double"), F.lit(1.0)))
-                .alias("forecast_revenue"))
-        .orderBy("month")
+
+    def revenue(first: int, months: int) -> Column:
+        return F.sum(F.when(F.col("m").between(first, first + months - 1), F.col("revenue")))
+
+    targets = range(first_target, first_target + horizon)
+    sums = known.agg(
+        F.try_divide(revenue(first_target - 12, 12), revenue(first_target - 24, 12)).cast("double").alias("growth"),
+        *(revenue(m - 12, 1).cast("double").alias(f"year_before_{m}") for m in targets),
     )
+    return sums.select(F.inline(F.array(*(
+        F.struct(
+            F.lit(f"{m // 12:04d}-{m % 12 + 1:02d}").alias("month"),
+            (F.col(f"year_before_{m}") * F.coalesce("growth", F.lit(1.0))).alias("forecast_revenue"),
+        )
+        for m in targets
+    )))).orderBy("month")

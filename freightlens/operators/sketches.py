@@ -54,13 +54,16 @@ def approx_distinct_customers_by_month(shipments: DataFrame) -> DataFrame:
 
 
 def heavy_customers(shipments: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Customers holding at least ``min_share`` of all rows with a customer, with shares."""
-    rows = shipments.filter(F.col("customer_id").isNotNull())
-    total = rows.select(F.count(F.lit(1))).scalar()
+    """Customers holding at least ``min_share`` of all rows with a customer, with shares.
+
+    The total is summed over the customers' counts, whose shuffle Spark reuses,
+    so the fact is read once.
+    """
+    counts = (
+        shipments.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    )
     return (
-        rows.groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select("customer_id", (F.col("n") / total).alias("share"))
+        counts.select("customer_id", (F.col("n") / counts.select(F.sum("n")).scalar()).alias("share"))
         .filter(F.col("share") >= F.lit(min_share))
     )
 

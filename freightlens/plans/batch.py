@@ -25,12 +25,13 @@ def _summary(spark: SparkSession, counts: list[tuple[str, int]], name: str) -> D
 def dashboard_refresh(spark: SparkSession, star: Star, out: str) -> DataFrame:
     """Writes the extract (CSV) and every tile and chart dataset (CSV) under ``out``.
 
-    Returns one row per written dataset with its row count, counted on the
-    written files.
+    All of them are computed from one Parquet copy of the extract, so no text
+    is parsed again. Returns one row per written dataset with its row count.
     """
-    extract_path = f"{out}/extract"
-    files.write_extract_csv(detail.flat_extract(star), extract_path)
-    extract = files.read_extract_csv(spark, extract_path)
+    copy = f"{out}/_extract"
+    detail.flat_extract(star).write.mode("overwrite").parquet(copy)
+    extract = spark.read.parquet(copy)
+    files.write_extract_csv(extract, f"{out}/extract")
     counts = [("extract", extract.count())]
     for name, df in dashboard.dashboard_datasets(extract).items():
         files.write_csv(df, f"{out}/{name}")

@@ -7,6 +7,8 @@ import os
 import pytest
 
 from freightlens import jobs
+from freightlens.operators import changes
+from freightlens.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -70,3 +72,12 @@ def test_hot_customer_join_is_split_when_not_broadcast(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_the_fact_is_read_once_where_two_steps_need_it(spark, small):
+    heavy = jobs.approx_heavy_customers(spark, small)
+    versions = changes.conflicting_versions(read_table(spark, small, "shipments"))
+    for df in (heavy, versions):
+        df.collect()
+        assert "ReusedExchange" in _plan(df)
+    assert _plan(jobs.revenue_forecast(spark, small)).count("FileScan") == 1
