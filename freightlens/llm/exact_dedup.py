@@ -80,6 +80,8 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     )
     several = digests.where(repeated)
     groups = several.groupBy("digest").agg(F.max(F.struct("doc_id", "row")).alias("keeper"), F.count("*").alias("group_size"))
+    # Joined from its stored copy, so that Spark can broadcast it or split the rows of a very large group over tasks.
+    groups = stored(groups, "exact_dedup")
     several = several.join(groups, "digest").select(
         "doc_id",
         F.col("keeper.doc_id").alias("keep_id"),
