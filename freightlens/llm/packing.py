@@ -14,9 +14,12 @@ from __future__ import annotations
 import os
 import random
 import re
+import struct
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -49,45 +52,59 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in shown else next(rest)) for b in range(256)]
 
 
+class Memo(dict):
+    """What ``find`` gives for a key, remembered for up to ``most`` keys."""
+
+    def __init__(self, find: Callable[[Any], bytes], most: int = CACHED_WORDS):
+        super().__init__()
+        self.find, self.most = find, most
+
+    def __missing__(self, key: Any) -> bytes:
+        if len(self) >= self.most:
+            self.clear()
+        found = self[key] = self.find(key)
+        return found
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordTokenizer:
     """Token ids of whole texts, remembered per word.
 
     No token spans white space in this vocabulary, so the ids of a text are
-    those of its words in a row.
+    those of its words in a row. Ids are little-endian unsigned 32-bit numbers.
     """
 
     def __init__(self, path: str):
         self.whole = Tokenizer.from_file(path)
         self.model = self.whole.model
-        self.letters = {b: letter for b, letter in enumerate(_byte_letters())}
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[str, list[int]] = {}
+        self.letters = dict(enumerate(_byte_letters()))
+        self.words, self.parts = Memo(self._word), Memo(self._part)
+
+    def _part(self, part: str) -> bytes:
+        spelled = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
+        return _packed([t.id for t in self.model.tokenize(spelled)])
 
-    def _ids(self, word: str) -> list[int]:
+    def _word(self, raw: bytes) -> bytes:
+        if raw.isalpha():  # ASCII letters only
+            return self.parts[raw.lower().decode()]
+        word = raw.decode()
         if not PLAIN.fullmatch(word) or "<|" in word:
-            return self.whole.encode(word, add_special_tokens=False).ids
-        ids: list[int] = []
-        for part in PARTS.findall(word.lower()):
-            found = self.parts.get(part)
-            if found is None:
-                if len(self.parts) >= CACHED_WORDS:
-                    self.parts.clear()
-                spelled = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
-                found = self.parts[part] = [t.id for t in self.model.tokenize(spelled)]
-            ids += found
-        return ids
+            return _packed(self.whole.encode(word, add_special_tokens=False).ids)
+        word = word.lower()
+        return self.parts[word] if word.isalpha() else b"".join(map(self.parts.__getitem__, PARTS.findall(word)))
 
     def encode(self, text: str | None) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        out, words = [], self.words
-        for word in (text or "").encode("utf-8", "replace").split():
-            ids = words.get(word)
-            if ids is None:
-                if len(words) >= CACHED_WORDS:
-                    words.clear()
-                ids = words[word] = np.array(self._ids(word.decode()), "<u4").tobytes()
-            out.append(ids)
-        return b"".join(out)
+        """The ids of a text; null has none."""
+        return b"".join(map(self.words.__getitem__, (text or "").encode("utf-8", "replace").split()))
+
+
+@lru_cache(1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a file, kept with its remembered words for a worker process's next tasks."""
+    return WordTokenizer(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, keep_ids: bool = False) -> DataFrame:
@@ -102,7 +119,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, keep_ids
     doc_type = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer)
+        words = word_tokenizer(tokenizer)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             rows: list[list] = [[] for _ in range(6)]
