@@ -56,13 +56,9 @@ def _status_counts() -> list[Column]:
 # --- The scheduled report set -------------------------------------------------
 
 
-def on_time_by_warehouse(detail: DataFrame) -> DataFrame:
-    """On-time share of flagged shipments per warehouse name, highest first.
-
-    Cancelled shipments carry flag 0 and count as late; In Transit (NULL flag)
-    is left out. Sites sharing a name merge.
-    """
-    g = (
+def on_time_counts(detail: DataFrame) -> DataFrame:
+    """Flagged and on-time shipments per warehouse name."""
+    return (
         detail.filter(F.col("on_time_flag").isNotNull())
         .groupBy("warehouse_name")
         .agg(
@@ -70,11 +66,24 @@ def on_time_by_warehouse(detail: DataFrame) -> DataFrame:
             F.sum("on_time_flag").cast("bigint").alias("on_time_shipments"),
         )
     )
-    return g.withColumn(
+
+
+def on_time_shares(counts: DataFrame) -> DataFrame:
+    """``on_time_counts`` with the on-time share, highest first."""
+    return counts.withColumn(
         "on_time_pct", percent(as_exact(F.col("on_time_shipments")), as_exact(F.col("terminal_shipments")))
     ).orderBy(F.desc("on_time_pct"), F.asc("warehouse_name"))
 
 
+def on_time_by_warehouse(detail: DataFrame) -> DataFrame:
+    """On-time share of flagged shipments per warehouse name, highest first.
+
+    Cancelled shipments carry flag 0 and count as late; In Transit (NULL flag)
+    is left out. Sites sharing a name merge.
+    """
+    return on_time_shares(on_time_counts(detail))
+
+
 def _month_over_month(monthly: DataFrame, partition: list[str]) -> DataFrame:
     """Adds revenue change and growth against the previous present month."""
     w = Window.partitionBy(*partition).orderBy("ship_year", "ship_month_num")
@@ -471,12 +480,20 @@ def customer_cohorts(shipments: DataFrame) -> DataFrame:
     )
 
 
-def in_transit_backlog(shipments: DataFrame) -> DataFrame:
-    """Per site: rows exactly In Transit and their oldest ship date."""
+def in_transit_by_ship_date(shipments: DataFrame) -> DataFrame:
+    """Rows exactly In Transit per site and ship date."""
     return (
         shipments.filter(F.col("delivery_status") == "In Transit")
-        .groupBy("warehouse_id")
-        .agg(F.count(F.lit(1)).alias("in_transit"), F.min("shipment_date").alias("oldest_ship_date"))
+        .groupBy("warehouse_id", "shipment_date")
+        .agg(F.count(F.lit(1)).alias("in_transit"))
+    )
+
+
+def backlog_by_site(by_ship_date: DataFrame) -> DataFrame:
+    """Per site: shipments in transit and their oldest ship date."""
+    return (
+        by_ship_date.groupBy("warehouse_id")
+        .agg(F.sum("in_transit").alias("in_transit"), F.min("shipment_date").alias("oldest_ship_date"))
         .orderBy("warehouse_id")
     )
 

@@ -16,45 +16,40 @@ older than the stored image of an id lose the version comparison, so late
 messages never overwrite newer images or resurrect a deleted shipment, and
 resent messages have no further effect.
 
-After each version, registered reports are recomputed from the current fact
-and written beside it under the same version number; a small version log
-records finished versions, and readers take the highest. Folding the
-changed shipments into a new table is a batch job (``refold``), run between
-streams as often as reads warrant. Versions and delete markers move along, so
-changes that arrive later are still compared with them.
+After each version, registered reports take up the difference to the version
+before (see ``live_reports``) and are written beside it under the same version
+number; a small version log records finished versions, and readers take the
+highest. Folding the changed shipments into a new table is a batch job
+(``refold``), run between streams as often as reads warrant. Versions and
+delete markers move along, so changes that arrive later are still compared
+with them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from freightlens.operators import changes as merge
 from freightlens.schemas import FACT_COLUMNS
+from freightlens.streaming import live_reports
+from freightlens.streaming.live_reports import LiveReport
 
 LOG = "_versions"
 LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
-
-Report = Callable[[DataFrame], DataFrame]
+ID_RANGES = 100
 
 
 def _log_version(spark: SparkSession, root: str, version: int) -> None:
     spark.createDataFrame([(version,)], LOG_SCHEMA).write.mode("append").parquet(f"{root}/{LOG}")
 
 
-def report_path(root: str, name: str, version: int) -> str:
-    return f"{root}/reports/{name}/v{version:08d}"
-
-
-def _write_reports(fact: DataFrame, root: str, version: int, reports: dict[str, Report]) -> None:
-    for name, report in reports.items():
-        report(fact).write.mode("overwrite").parquet(report_path(root, name, version))
-
-
 def _base(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(merge.VERSIONED).parquet(f"{root}/base")
 
@@ -70,17 +65,56 @@ def fact_at(spark: SparkSession, root: str, version: int) -> DataFrame:
     return merge.visible(unchanged.select(*merge.VERSIONED.fieldNames()).unionByName(changed))
 
 
-def init_fact_table(shipments: DataFrame, root: str, reports: dict[str, Report] | None = None) -> None:
+def _near(ids: DataFrame) -> Column:
+    """A condition on shipment_id that holds for all ``ids`` and few others: up to ID_RANGES ranges.
+
+    Parquet readers skip the stretches of an ordered table that lie outside of them.
+    """
+    low, high = ids.agg(F.min("shipment_id"), F.max("shipment_id")).first()
+    if low is None:
+        return F.lit(False)
+    width = (high - low) // ID_RANGES + 1
+    ranges = (
+        ids.filter("shipment_id IS NOT NULL")
+        .groupBy(F.floor((F.col("shipment_id") - low) / width))
+        .agg(F.min("shipment_id").alias("low"), F.max("shipment_id").alias("high"))
+        .collect()
+    )
+    return reduce(or_, [F.col("shipment_id").between(r["low"], r["high"]) for r in ranges])
+
+
+def _difference(spark: SparkSession, root: str, version: int) -> tuple[DataFrame, DataFrame]:
+    """The fact rows that ``version`` added to the one before, and those that it removed."""
+    before, after = _changed(spark, root, version - 1), _changed(spark, root, version)
+    fresh = after.join(before.select(merge.VERSION_ID), merge.VERSION_ID, "left_anti")
+    ids = fresh.select("shipment_id")
+    first_changed = ids.join(before.select("shipment_id"), "shipment_id", "left_anti")
+    from_base = _base(spark, root).filter(_near(first_changed)).join(first_changed, "shipment_id", "left_semi")
+    replaced = before.join(ids, "shipment_id", "left_semi").unionByName(from_base)
+    return merge.visible(fresh), merge.visible(replaced)
+
+
+def _write_base(rows: DataFrame, root: str) -> None:
+    """Writes the base in order of shipment_id, so that looking up some ids reads few parts of it.
+
+    The row position spreads an id with very many rows over several tasks.
+    """
+    numbered = rows.withColumn("position", F.monotonically_increasing_id())
+    ordered = numbered.repartitionByRange("shipment_id", "position").sortWithinPartitions("shipment_id")
+    ordered.drop("position").write.parquet(f"{root}/base")
+
+
+def init_fact_table(shipments: DataFrame, root: str, reports: dict[str, LiveReport] | None = None) -> None:
     """Writes the starting snapshot as the base, an empty changed-shipments version 0,
     and the reports of version 0."""
     spark = shipments.sparkSession
-    merge.versioned_snapshot(shipments).write.mode("overwrite").parquet(f"{root}/base")
+    _write_base(merge.versioned_snapshot(shipments), root)
     merge.write_version(spark.createDataFrame([], merge.VERSIONED), f"{root}/changed", 0)
-    _write_reports(fact_at(spark, root, 0), root, 0, reports or {})
+    live_reports.start(fact_at(spark, root, 0), root, reports or {})
     _log_version(spark, root, 0)
 
 
-def refold(spark: SparkSession, root: str, new_root: str, reports: dict[str, Report] | None = None) -> None:
+def refold(spark: SparkSession, root: str, new_root: str, reports: dict[str, LiveReport] | None = None) -> None:
     """Starts a fact at ``new_root`` with the live rows of ``root``'s latest version as its base.
 
     The changed shipments' versions and delete markers become version 0 of the
@@ -88,9 +122,9 @@ def refold(spark: SparkSession, root: str, new_root: str, reports: dict[str, Rep
     """
     version = latest_version(spark, root)
     changed = _changed(spark, root, version)
-    merge.versioned_snapshot(fact_at(spark, root, version)).write.parquet(f"{new_root}/base")
+    _write_base(merge.versioned_snapshot(fact_at(spark, root, version)), new_root)
     merge.write_version(changed, f"{new_root}/changed", 0)
-    _write_reports(fact_at(spark, new_root, 0), new_root, 0, reports or {})
+    live_reports.start(fact_at(spark, new_root, 0), new_root, reports or {})
     _log_version(spark, new_root, 0)
 
 
@@ -105,22 +139,24 @@ def current_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_report(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(report_path(root, name, latest_version(spark, root)))
+    return spark.read.parquet(live_reports.report_path(root, name, latest_version(spark, root)))
 
 
-def apply_batch(spark: SparkSession, root: str, reports: dict[str, Report]) -> Callable[[DataFrame, int], None]:
+def apply_batch(spark: SparkSession, root: str, reports: dict[str, LiveReport]) -> Callable[[DataFrame, int], None]:
     """The foreachBatch function for micro-batch ``epoch``: version epoch -> epoch + 1."""
 
     def run(batch: DataFrame, epoch: int) -> None:
         merged = merge.merge_changes(_changed(spark, root, epoch), batch)
         merge.write_version(merged, f"{root}/changed", epoch + 1)
-        _write_reports(fact_at(spark, root, epoch + 1), root, epoch + 1, reports)
+        if reports:
+            added, removed = _difference(spark, root, epoch + 1)
+            live_reports.advance(added, removed, root, epoch + 1, reports)
         _log_version(spark, root, epoch + 1)
 
     return run
 
 
-def start_fact_stream(stream: DataFrame, root: str, checkpoint: str, reports: dict[str, Report] | None = None,
+def start_fact_stream(stream: DataFrame, root: str, checkpoint: str, reports: dict[str, LiveReport] | None = None,
                       available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
     """Starts merging ``stream`` into the fact at ``root``.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from freightlens import schemas
 from freightlens.operators import changes
 from freightlens.sources.carrier_csv import parse_shipment_csv
-from freightlens.streaming import carrier_stream, change_log, fact_stream
+from freightlens.streaming import carrier_stream, change_log, fact_stream, live_reports
 from freightlens.streaming.sources import carrier_line_stream, change_stream
 from tests import fixtures
 from tests.test_changes import T0, _change
@@ -131,3 +131,22 @@ def test_hourly_counts_take_a_resent_message_once(spark, tmp_path):
         _land(spark, rows, schemas.SHIPMENT_CHANGES, f"{landing}/{i}")
         _run(lambda: change_log.start_hourly_stream(change_stream(spark, landing), out, ckpt))
     assert [r["changes"] for r in spark.read.parquet(out).filter(F.col("hour_start") == T0).collect()] == [2]
+
+
+def test_backlog_follows_changes_without_reading_the_whole_fact(spark, tmp_path):
+    root, landing, ckpt = str(tmp_path / "fact"), str(tmp_path / "landing"), str(tmp_path / "ckpt")
+    backlog = {"backlog": live_reports.in_transit_backlog()}
+    fact_stream.init_fact_table(fixtures.shipments_df(spark), root, backlog)
+    batches = [
+        [_change(1, "insert", 50, 10, status="In Transit"), _change(2, "delete", 1, 5)],
+        [_change(3, "update", 50, 20, status="Delivered"), _change(4, "insert", 51, 20, status="In Transit")],
+        [_change(5, "update", 50, 1, received=90, status="In Transit"), _change(2, "delete", 1, 5, received=95)],
+    ]
+    for i, rows in enumerate(batches):
+        _land(spark, rows, schemas.SHIPMENT_CHANGES, f"{landing}/{i}")
+        _run(lambda: fact_stream.start_fact_stream(change_stream(spark, landing), root, ckpt, backlog))
+        moving = fact_stream.current_fact(spark, root).filter("delivery_status = 'In Transit'")
+        expected = moving.groupBy("warehouse_id").agg(F.count("*"), F.min("shipment_date")).collect()
+        assert sorted(map(tuple, fact_stream.current_report(spark, root, "backlog").collect())) == sorted(map(tuple, expected))
+    added, removed = fact_stream._difference(spark, root, 2)
+    assert (sorted(r["shipment_id"] for r in added.collect()), [r["shipment_id"] for r in removed.collect()]) == ([50, 51], [50])
