@@ -120,6 +120,10 @@ def rolling_revenue_by_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return reports.rolling_revenue_by_warehouse(read_table(spark, folder, "shipments"))
 
 
+def in_transit_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.in_transit_by_day(read_table(spark, folder, "shipments"))
+
+
 def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_cohorts(read_table(spark, folder, "shipments"))
 

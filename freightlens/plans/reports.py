@@ -498,6 +498,42 @@ def backlog_by_site(by_ship_date: DataFrame) -> DataFrame:
     )
 
 
+def in_transit_by_day(shipments: DataFrame) -> DataFrame:
+    """Shipments and goods value on the road per site and day, up to the latest ship date.
+
+    Finished shipments are on the road until the day before delivery, those In
+    Transit until the end. Each shipment counts up on its first day and down
+    after its last; running totals over these few days per site then give every
+    day, so no shipment is repeated per day.
+    """
+    s, end = F.col("delivery_status"), F.date_add(latest_ship_date(shipments), 1)
+    gone = F.when(s == "In Transit", end).when(s.isin("Delivered", "Delayed", "Returned") & F.col("delivery_date").isNotNull(),
+                                               F.least("delivery_date", end))
+    value = F.col("shipment_value_inr")
+    moves = F.array(*[
+        F.struct(day.alias("day"), F.lit(n).alias("n"), (value * n).alias("value"), F.when(value.isNotNull(), n).alias("valued"))
+        for day, n in ((F.col("shipment_date"), 1), (F.col("gone"), -1))
+    ])
+    daily = (
+        shipments.withColumn("gone", gone)
+        .filter(F.col("gone") > F.col("shipment_date"))
+        .select("warehouse_id", F.explode(moves).alias("m"))
+        .groupBy("warehouse_id", "m.day")
+        .agg(*[F.sum(f"m.{c}").alias(c) for c in ("n", "value", "valued")])
+    )
+    site = Window.partitionBy("warehouse_id").orderBy("day")
+    totals = daily.select(
+        "warehouse_id", "day", F.lead("day").over(site).alias("next_day"),
+        *[F.sum(c).over(site).alias(c) for c in ("n", "value", "valued")],
+    )
+    return totals.filter(F.col("n") > 0).select(
+        "warehouse_id",
+        F.explode(F.sequence("day", F.date_sub("next_day", 1))).alias("day"),
+        F.col("n").alias("in_transit"),
+        F.when(F.col("valued") > 0, F.col("value")).cast("decimal(22,2)").alias("value_in_transit_inr"),
+    )
+
+
 def delay_share_by_warehouse_month(detail: DataFrame) -> DataFrame:
     """Share of finished shipments (Delivered or Delayed) that were Delayed, per
     warehouse name and ship month: spots sites whose delays are rising."""
