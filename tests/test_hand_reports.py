@@ -162,3 +162,18 @@ def test_deduplication_sets_conflicting_versions_aside(spark, tmp_path):
     assert aside == {(2, "Delayed", 2), (2, "Returned", 1), (None, "Returned", 2)}
     changes.write_deduped(made.limit(0), root)
     assert changes.read_deduped(spark, root).count() == 0
+
+
+def test_in_transit_by_day_counts_the_days_before_delivery(spark):
+    day = lambda d: dt.date(2026, 1, d)
+    rows = [
+        (1, day(1), day(3), "Delivered", D(10)), (1, day(2), day(9), "Delayed", None), (1, day(4), day(4), "Returned", D(5)),
+        (2, day(3), None, "In Transit", D(7)), (2, day(5), day(6), "Cancelled", D(9)),
+    ]
+    facts = spark.createDataFrame(
+        rows, "warehouse_id long, shipment_date date, delivery_date date, delivery_status string, shipment_value_inr decimal(12,2)"
+    )
+    got = sorted((r[0], r[1].day, r[2], r[3] and int(r[3])) for r in reports.in_transit_by_day(facts).collect())
+    assert got == [
+        (1, 1, 1, 10), (1, 2, 2, 10), (1, 3, 1, None), (1, 4, 1, None), (1, 5, 1, None), (2, 3, 1, 7), (2, 4, 1, 7), (2, 5, 1, 7),
+    ]
