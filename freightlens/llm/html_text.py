@@ -27,7 +27,7 @@ STOP_WORDS = frozenset(
     le la les de du et un une des en que qui est dans pour par sur pas au avec
     el los las y del se con por una para su al lo como más o pero sus""".split()
 )
-RAW = "script|style|noscript|template|textarea|svg|math|iframe|object|head|title"
+RAW = "script|style|noscript|template|textarea|svg|math|iframe|object|title"
 PART = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b[^>]*>(?:.*?</(?P=raw)\s*>|.*\Z)"
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""",

@@ -30,6 +30,8 @@ PROSE = "The harbour was quiet in the morning and the boats that had come in wit
         ),
         (f"<div><a href=/>One</a> <a href=/>Two</a></div><p>Short.</p><p>{PROSE}</p><div role=navigation>Menu</div>", f"Short. {PROSE}"),
         (f"<div class='cookie-notice'><p>{PROSE}</p></div><main><p>Yes.</p></main><p>{PROSE}</p>", "Yes."),
+        (f"<!doctype html><head><title>T</title><style>p{{}}</style><meta charset=utf-8><body><p>{PROSE}", PROSE),
+        (f"<head><title>T</title><body><article><p>{PROSE}</article>", PROSE),
         ("<p>" + "the word " * 60_000, ("the word " * 60_000).strip()),
     ],
 )
