@@ -10,7 +10,10 @@ nearest decided block of their part of the page in the second pass.
 from __future__ import annotations
 
 import re
+from bisect import bisect
+from collections import Counter
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column
@@ -40,6 +43,7 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 MAIN = frozenset({"article", "main"})
 ASIDE = frozenset("nav header footer aside form button select dialog menu".split())
+CLOSED_BY_ARTICLE = frozenset("nav header form button select menu".split())  # left open if an article begins inside
 NAMED = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 # Words in a class, id or role that mark parts beside the article.
 HINTS = frozenset(
@@ -48,31 +52,105 @@ HINTS = frozenset(
     notice popup modal newsletter subscribe share sharing social related widget toolbar pagination complementary
     contentinfo search alert dialog""".split()
 )
+# Words that names of such parts have besides.
+PLAIN = frozenset(
+    """area article articles author bar block body bottom box button buttons container content entry form global group
+    icon icons inner item items js left link links list main meta mobile module outer page panel post posts primary
+    respond right secondary section site slot text thread title top unit wrap wrapper""".split()
+)
 
 
 def _beside(tag: str, attributes: str, in_main: bool) -> bool:
     """Whether an element holds something other than the article."""
-    if tag in MAIN or tag in ("html", "body"):
+    if tag == "main" or tag in ("html", "body"):
         return False
     if tag in ASIDE:
         return not (in_main and tag == "header")  # an article's own header holds its title
     if "=" not in attributes:
         return False
-    words = {w for value in NAMED.findall(attributes) for w in re.split(r"[^a-z]+", "".join(value).lower())}
-    return bool(words & (HINTS - {"header"} if in_main else HINTS))
-
-
-def blocks(html: str) -> list[tuple[str, float, bool, bool]]:
-    """(text, share of link text, beside the article, inside an article or main element) of each block with text."""
+    names = [re.findall("[a-z]+", name) for value in NAMED.findall(attributes) for name in "".join(value).lower().split()]
+    if tag == "article":  # its classes may also name its subjects, as in tag-search
+        names = [name for name in names if PLAIN.union(HINTS).issuperset(name)]
+    return not (HINTS - {"header"} if in_main else HINTS).isdisjoint(word for name in names for word in name)
+
+
+class Element(NamedTuple):
+    """An open element, with what holds for the text inside."""
+
+    tag: str
+    beside: str = ""  # the tag of the element around it that stands beside the main text
+    part: str = ""  # "main" or "article", if it lies in one
+
+
+class Block(NamedTuple):
+    text: str
+    links: float  # share of link text
+    beside: bool
+    part: str
+
+
+# Elements that a new one ends if their end tag was left out, up to the list or table they belong to.
+ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
+LISTS = frozenset("ul ol menu dl table".split())
+
+
+class Elements:
+    """The elements open at a place of a page; end tags may be missing or stray."""
+
+    def __init__(self) -> None:
+        self.open = [Element("")]
+        self.times: Counter[str] = Counter()
+
+    def cut(self, at: int) -> None:
+        """Ends the elements from number ``at`` on."""
+        self.times.subtract(e.tag for e in self.open[at:])
+        del self.open[at:]
+
+    def end(self, tag: str) -> None:
+        if self.times[tag] > 0:
+            at = len(self.open) - 1
+            while self.open[at].tag != tag:
+                at -= 1
+            self.cut(at)
+
+    def start(self, tag: str, attributes: str) -> None:
+        at = len(self.open) - 1
+        if tag not in INLINE and self.times["p"] > 0:  # paragraphs hold no blocks
+            while self.open[at].tag in INLINE:
+                at -= 1
+            if self.open[at].tag == "p":
+                self.cut(at)
+        ended = ENDS.get(tag, frozenset())
+        if any(self.times[t] > 0 for t in ended):
+            at = len(self.open) - 1
+            while at and self.open[at].tag not in ended | LISTS:
+                at -= 1
+            if self.open[at].tag in ended:
+                self.cut(at)
+        around = self.open[-1].beside
+        if around and (tag == "main" or tag == "article" and around in CLOSED_BY_ARTICLE):
+            self.cut(next(i for i, e in enumerate(self.open) if e.beside))
+        _, around, part = self.open[-1]
+        if not around and _beside(tag, attributes, bool(part)):
+            around = tag
+        if tag in MAIN and not around and part != "main":
+            part = tag
+        self.open.append(Element(tag, around, part))
+        self.times[tag] += 1
+
+
+def blocks(html: str) -> list[Block]:
+    """The blocks with text, in page order."""
     found, parts = [], []
-    beside, depth = "", 0  # the element that stands beside the article, and how often it is open
-    main = links = linked = at = 0
+    elements = Elements()
+    links = linked = at = 0
 
     def close() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            found.append((text, linked / len(text), bool(beside), main > 0))
+            inside = elements.open[-1]
+            found.append(Block(text, linked / len(text), bool(inside.beside), inside.part))
         parts.clear()
         linked = 0
 
@@ -93,53 +171,52 @@ def blocks(html: str) -> list[tuple[str, float, bool, bool]]:
             links = 0 if ends else 1
         if tag == "br":
             read(" ")
-        hinted = not ends and not beside and tag not in VOID and _beside(tag, m["attributes"], main > 0)
-        if tag in INLINE and not hinted and tag != beside:
-            continue
-        if tag == "br":
             continue
+        # Inline elements matter only if they stand beside the text, or lie in one of their kind that does.
+        if tag in INLINE and not elements.times[tag]:
+            if ends or tag in VOID or not _beside(tag, m["attributes"], bool(elements.open[-1].part)):
+                continue
         close()
-        if beside:
-            # An article, or for paragraphs and list items any block, ends what was left open.
-            if tag in MAIN or (beside in ("p", "li") and tag not in INLINE):
-                beside, depth = "", 0
-            elif tag == beside:
-                depth += -1 if ends else 1
-                beside = beside if depth else ""
-        elif hinted:
-            beside, depth = tag, 1
-        if tag in MAIN:
-            main = max(0, main + (-1 if ends else 1))
+        if ends:
+            elements.end(tag)
+        elif tag not in VOID:
+            elements.start(tag, m["attributes"])
     read(html[at:])
     close()
     return found
 
 
 def main_text(html: str | None) -> str:
-    """The article's blocks in page order, joined by spaces; empty for null or if there is none."""
-    page = blocks(html or "")
-    has_main = any(inside for *_, inside in page)
+    """The main text's blocks in page order, joined by spaces; empty for null or if there is none.
+
+    A main element holds all of it, if it has any text. An article need not:
+    text around it is judged like that of pages without one.
+    """
+    page = [b for b in blocks(html or "") if not b.beside]
+    if any(b.part == "main" and b.links <= MAX_LINKS for b in page):
+        page = [b for b in page if b.part == "main"]
     labels: list[bool | None] = []
-    for text, links, beside, inside in page:
+    for text, links, _, _ in page:
         words = text.lower().split()
-        if beside or links > MAX_LINKS or (has_main and not inside):
+        if links > MAX_LINKS:
             labels.append(False)
         elif len(text) >= MIN_LENGTH and sum(w in STOP_WORDS for w in words) >= MIN_STOP_WORDS * len(words):
             labels.append(True)
         else:
             labels.append(None)
-    # Only blocks that are not beside the article count as neighbours; without any, a block is text.
-    decided = [i for i, label in enumerate(labels) if label is not None and not page[i][2] and page[i][3] == has_main]
-    kept, after = [], 0
+    everywhere = [i for i, label in enumerate(labels) if label is not None]
+    in_article = [i for i in everywhere if page[i].part == "article"]
+    kept = []
     for i, label in enumerate(labels):
         if label is None:
-            while after < len(decided) and decided[after] < i:
-                after += 1
+            # An article's blocks follow its own, if some are decided. Without any neighbour, a block is text.
+            decided = in_article if in_article and page[i].part == "article" else everywhere
+            after = bisect(decided, i)
             near = decided[max(0, after - 1) : after + 1]
             closest = min((abs(j - i) for j in near), default=0)
             label = not near or any(labels[j] for j in near if abs(j - i) == closest)
         if label:
-            kept.append(page[i][0])
+            kept.append(page[i].text)
     return " ".join(kept)
 
 

@@ -32,6 +32,17 @@ PROSE = "The harbour was quiet in the morning and the boats that had come in wit
         (f"<div class='cookie-notice'><p>{PROSE}</p></div><main><p>Yes.</p></main><p>{PROSE}</p>", "Yes."),
         (f"<!doctype html><head><title>T</title><style>p{{}}</style><meta charset=utf-8><body><p>{PROSE}", PROSE),
         (f"<head><title>T</title><body><article><p>{PROSE}</article>", PROSE),
+        (
+            f"<h1>Tides</h1><div class=post><p>{PROSE}</p><p>Low.</p></div><div id=comments>"
+            f"<article class=comment-body><p>I was there and it was not quiet. {PROSE}</p></article></div>",
+            f"Tides {PROSE} Low.",
+        ),
+        (f"<div class=post><p>{PROSE}</p></div><article class='comment-body even'><p>No. {PROSE}</p></article>", PROSE),
+        (f"<div id=comments><p>No.<article><p>{PROSE}</article></div><p>{PROSE}</p>", PROSE),
+        (f"<p>One. {PROSE}</p><article class='post tag-search'><h1>Two</h1><p>{PROSE}</article>", f"One. {PROSE} Two {PROSE}"),
+        (f"<nav><ul><li>Home<article><p>{PROSE}</article><p>{PROSE}", f"{PROSE} {PROSE}"),
+        (f"<ul><li class=ad>{PROSE}<li class=ad>{PROSE}<li>{PROSE}</ul>", PROSE),
+        (f"<main><nav><a href=/>Home</a></nav></main><p>{PROSE}</p>", PROSE),
         ("<p>" + "the word " * 60_000, ("the word " * 60_000).strip()),
     ],
 )
