@@ -4,7 +4,8 @@ A page is cut into blocks at block-level tags. The first pass decides what it
 can: blocks in menus, adverts and the like, or mostly of link text, are
 boilerplate; blocks of some length with as many stop words as prose has are
 text. Blocks that stay undecided, mostly short ones, take the label of the
-nearest decided block of their part of the page in the second pass.
+nearest decided block of their part of the page in the second pass. Where the
+name of an element only hints at a menu or the like, its own blocks decide.
 """
 
 from __future__ import annotations
@@ -44,34 +45,60 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 MAIN = frozenset({"article", "main"})
 ASIDE = frozenset("nav header footer aside form button select dialog menu".split())
 CLOSED_BY_ARTICLE = frozenset("nav header form button select menu".split())  # left open if an article begins inside
-NAMED = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-# Words in a class, id or role that mark parts beside the article.
+NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 dt".split())
+# Words in a class, id or role that hint at parts beside the article.
 HINTS = frozenset(
     """ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar navigation menu
     sidebar breadcrumb breadcrumbs footer header masthead comment comments disqus reply replies cookie cookies consent
     notice popup modal newsletter subscribe share sharing social related widget toolbar pagination complementary
     contentinfo search alert dialog""".split()
 )
+# Those of parts that can read like the article.
+COMMENTS = frozenset("comment comments disqus reply replies".split())
+PROSE = COMMENTS.union(
+    """ad ads advert adverts advertisement advertising sponsor sponsored promo sidebar cookie cookies consent newsletter
+    subscribe related complementary""".split()
+)
 # Words that names of such parts have besides.
 PLAIN = frozenset(
-    """area article articles author bar block body bottom box button buttons container content entry form global group
-    icon icons inner item items js left link links list main meta mobile module outer page panel post posts primary
-    respond right secondary section site slot text thread title top unit wrap wrapper""".split()
+    """area article articles author bar block body bottom box button buttons container content entry facebook fb form
+    gdpr global google group icon icons info inner item items js law left link links list main media meta mobile module
+    outer page panel policy post posts primary respond right secondary section signup site slot text thread title top
+    unit wrap wrapper""".split()
 )
 
 
-def _beside(tag: str, attributes: str, in_main: bool) -> bool:
-    """Whether an element holds something other than the article."""
-    if tag == "main" or tag in ("html", "body"):
-        return False
+BESIDE, DOUBTFUL = 2, 1
+
+
+def _standing(tag: str, attributes: str, in_main: bool) -> int:
+    """BESIDE if an element holds something other than the article, DOUBTFUL if its text must tell, else 0."""
+    if tag in ("main", "html", "body"):
+        return 0
     if tag in ASIDE:
-        return not (in_main and tag == "header")  # an article's own header holds its title
-    if "=" not in attributes:
-        return False
-    names = [re.findall("[a-z]+", name) for value in NAMED.findall(attributes) for name in "".join(value).lower().split()]
-    if tag == "article":  # its classes may also name its subjects, as in tag-search
-        names = [name for name in names if PLAIN.union(HINTS).issuperset(name)]
-    return not (HINTS - {"header"} if in_main else HINTS).isdisjoint(word for name in names for word in name)
+        return 0 if in_main and tag == "header" else BESIDE  # an article's own header holds its title
+    standing = 0
+    for kind, *values in NAMED.findall(attributes) if "=" in attributes else ():
+        kind = kind.lower()
+        if kind == "id" and (tag in HEADINGS or tag in INLINE):
+            continue  # a place to link to
+        for name in "".join(values).lower().split():
+            words = frozenset(re.findall("[a-z]+", name))
+            hints = words & HINTS - ({"header"} if in_main else set())
+            if not hints:
+                continue
+            # Ids of sections are often made from their headings, so only whole names of such parts count.
+            known = words <= HINTS | PLAIN
+            if kind == "id" and (in_main or tag == "section"):
+                known = known and not hints.isdisjoint(COMMENTS)
+            elif in_main:
+                known = known and not hints.isdisjoint(PROSE)
+            if known:
+                return BESIDE
+            if tag != "article" and tag not in INLINE:  # an article's classes may name its subjects, as in tag-search
+                standing = DOUBTFUL
+    return standing
 
 
 class Element(NamedTuple):
@@ -80,6 +107,7 @@ class Element(NamedTuple):
     tag: str
     beside: str = ""  # the tag of the element around it that stands beside the main text
     part: str = ""  # "main" or "article", if it lies in one
+    doubt: int = 0  # the number of the doubtful element that it lies in
 
 
 class Block(NamedTuple):
@@ -87,6 +115,7 @@ class Block(NamedTuple):
     links: float  # share of link text
     beside: bool
     part: str
+    doubt: int
 
 
 # Elements that a new one ends if their end tag was left out, up to the list or table they belong to.
@@ -100,6 +129,11 @@ class Elements:
     def __init__(self) -> None:
         self.open = [Element("")]
         self.times: Counter[str] = Counter()
+        self.doubts = 0
+
+    def standing(self, tag: str, attributes: str) -> int:
+        """How an element that starts here stands to the article; names in program listings tell of the program."""
+        return 0 if self.times["pre"] > 0 else _standing(tag, attributes, bool(self.open[-1].part))
 
     def cut(self, at: int) -> None:
         """Ends the elements from number ``at`` on."""
@@ -130,12 +164,17 @@ class Elements:
         around = self.open[-1].beside
         if around and (tag == "main" or tag == "article" and around in CLOSED_BY_ARTICLE):
             self.cut(next(i for i, e in enumerate(self.open) if e.beside))
-        _, around, part = self.open[-1]
-        if not around and _beside(tag, attributes, bool(part)):
-            around = tag
-        if tag in MAIN and not around and part != "main":
-            part = tag
-        self.open.append(Element(tag, around, part))
+        _, around, part, doubt = self.open[-1]
+        if not around:
+            standing = self.standing(tag, attributes)
+            if standing == BESIDE:
+                around = tag
+            elif standing == DOUBTFUL:
+                self.doubts += 1
+                doubt = self.doubts
+            elif tag in MAIN:
+                part, doubt = "main" if part == "main" else tag, 0
+        self.open.append(Element(tag, around, part, doubt))
         self.times[tag] += 1
 
 
@@ -150,7 +189,7 @@ def blocks(html: str) -> list[Block]:
         text = " ".join(unescape("".join(parts)).split())
         if text:
             inside = elements.open[-1]
-            found.append(Block(text, linked / len(text), bool(inside.beside), inside.part))
+            found.append(Block(text, linked / len(text), bool(inside.beside), inside.part, inside.doubt))
         parts.clear()
         linked = 0
 
@@ -174,7 +213,7 @@ def blocks(html: str) -> list[Block]:
             continue
         # Inline elements matter only if they stand beside the text, or lie in one of their kind that does.
         if tag in INLINE and not elements.times[tag]:
-            if ends or tag in VOID or not _beside(tag, m["attributes"], bool(elements.open[-1].part)):
+            if ends or tag in VOID or elements.standing(tag, m["attributes"]) != BESIDE:
                 continue
         close()
         if ends:
@@ -196,7 +235,7 @@ def main_text(html: str | None) -> str:
     if any(b.part == "main" and b.links <= MAX_LINKS for b in page):
         page = [b for b in page if b.part == "main"]
     labels: list[bool | None] = []
-    for text, links, _, _ in page:
+    for text, links, *_ in page:
         words = text.lower().split()
         if links > MAX_LINKS:
             labels.append(False)
@@ -206,11 +245,18 @@ def main_text(html: str | None) -> str:
             labels.append(None)
     everywhere = [i for i, label in enumerate(labels) if label is not None]
     in_article = [i for i in everywhere if page[i].part == "article"]
+    in_doubt: dict[int, list[int]] = {}
+    for i in everywhere:
+        in_doubt.setdefault(page[i].doubt, []).append(i)
     kept = []
     for i, label in enumerate(labels):
         if label is None:
             # An article's blocks follow its own, if some are decided. Without any neighbour, a block is text.
             decided = in_article if in_article and page[i].part == "article" else everywhere
+            if page[i].doubt:
+                decided = in_doubt.get(page[i].doubt)
+                if not decided:
+                    continue  # nothing in a doubtful element reads like text
             after = bisect(decided, i)
             near = decided[max(0, after - 1) : after + 1]
             closest = min((abs(j - i) for j in near), default=0)

@@ -43,6 +43,17 @@ PROSE = "The harbour was quiet in the morning and the boats that had come in wit
         (f"<nav><ul><li>Home<article><p>{PROSE}</article><p>{PROSE}", f"{PROSE} {PROSE}"),
         (f"<ul><li class=ad>{PROSE}<li class=ad>{PROSE}<li>{PROSE}</ul>", PROSE),
         (f"<main><nav><a href=/>Home</a></nav></main><p>{PROSE}</p>", PROSE),
+        *(
+            (page.format(f"<{part}><h2>On it</h2><p>{PROSE}</p><p>Short.</p></{part.split()[0]}>"), f"{PROSE} On it {PROSE} Short.")
+            for page in (f"<article><p>{PROSE}</p>{{}}</article>", f"<div class=has-sidebar><p>{PROSE}</p>{{}}</div>")
+            for part in ("section id=related-work", "section id=search-and-replace", "div id=comment-syntax", "section id=search")
+        ),
+        (f"<article><h2 id=search>Search</h2><p>{PROSE}</p><pre>a <i class='token comment'># b</i></pre></article>", f"Search {PROSE} a # b"),
+        (
+            f"<article><p>{PROSE}</p><div class=share-bar>Share it</div><div class=related-posts>{PROSE}</div>"
+            f"<div id=comments>{PROSE}</div></article><div id=sidebar>{PROSE}</div>",
+            PROSE,
+        ),
         ("<p>" + "the word " * 60_000, ("the word " * 60_000).strip()),
     ],
 )
