@@ -3,7 +3,7 @@
 ``learn`` finds the terms that mark toxic documents in a bounded sample of
 labelled rows. ``score`` walks a trie of those terms together with the
 Levenshtein automaton of each word of a text, so misspelled terms count too.
-Every match is then read in its window: inside quotation marks or after a
+Every match is then read in its window: in a short quotation or after a
 reporting word it counts as quoted, otherwise as abuse, more so beside other
 matches. A logistic curve over these sums gives the score.
 """
@@ -28,11 +28,13 @@ MIN_GROUPS = 4  # unrelated toxic documents that a term must occur in
 MIN_PRECISION = 0.9
 FUZZY_LENGTH = 5  # shorter terms must match exactly
 WINDOW = 8  # words within which matches strengthen one another
+QUOTED_WORDS = 30  # a quotation that is not closed within so many words is none
 CACHED_WORDS = 400_000
 
 TOKEN = re.compile(r"[^\W\d_]+|[\"“”„«»\n]")
 WORD = re.compile(r"[^\W\d_]+")
-OPENING, CLOSING = "“„«", "”»"
+# The marks that can close a quotation, by the mark that opens it; some do both, depending on the language.
+CLOSED_BY = {'"': '"', "“": "”", "”": "”", "„": "“”", "«": "»", "»": "«»"}
 # Words that introduce somebody else's words, in English, German, French and Spanish.
 REPORTING = frozenset(
     "said says wrote called quote quoted word term insult sagte schrieb nannte dit appelle mot dijo llama palabra".split()
@@ -111,17 +113,23 @@ def _sums(text: str, lexicon: Lexicon, innocent: frozenset[str], cache: dict[str
         found = found or kind > 0
     if not found:
         return 0.0, 0.0, 0.0
-    sums = [0.0, 0.0, 0.0]
-    at, last, reported, quoted = 0, -WINDOW - 1, -WINDOW, False
-    for token in TOKEN.findall(text):
+    matches: list[tuple[int, int]] = []  # place and kind
+    quoted: set[int] = set()
+    opened: dict[str, tuple[int, int]] = {}  # where quotations began, in letters and words, by the marks that can close them
+    at, reported = 0, -WINDOW
+    for m in TOKEN.finditer(text):
+        token = m[0]
         if token == "\n":
-            quoted = False
-        elif token == '"':
-            quoted = not quoted
-        elif token in OPENING:
-            quoted = True
-        elif token in CLOSING:
-            quoted = False
+            opened.clear()
+        elif token in CLOSED_BY:
+            before, after = text[m.start() - 1 : m.start()].strip(), text[m.end() : m.end() + 1].isalnum()
+            if token in opened and (before or not after):
+                begun, start = opened.pop(token)
+                opened = {mark: place for mark, place in opened.items() if place[0] < begun}
+                if at - start <= QUOTED_WORDS:
+                    quoted.update(range(start + 1, at + 1))
+            elif after or not before:
+                opened |= dict.fromkeys(CLOSED_BY[token], (m.start(), at))
         else:
             at += 1
             if token in REPORTING:
@@ -129,12 +137,16 @@ def _sums(text: str, lexicon: Lexicon, innocent: frozenset[str], cache: dict[str
             # Common words may have left the cache since; they are looked up again.
             kind = cache[token] if token in cache else 0 if token in innocent else _kind(lexicon, token)
             if kind:
-                close = at - last <= WINDOW
-                last = at
-                if quoted or at - reported <= 3:
-                    sums[2] += 1
-                else:
-                    sums[kind - 1] += 1.5 if close else 1
+                matches.append((at, kind))
+                if at - reported <= 3:
+                    quoted.add(at)
+    sums, last = [0.0, 0.0, 0.0], -WINDOW - 1
+    for at, kind in matches:
+        if at in quoted:
+            sums[2] += 1
+        else:
+            sums[kind - 1] += 1.5 if at - last <= WINDOW else 1
+        last = at
     return tuple(math.log1p(x) for x in sums)
 
 

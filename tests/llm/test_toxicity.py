@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -27,6 +29,29 @@ def test_lexicon_finds_just_the_terms_within_one_error(terms, word):
     assert near in allowed if allowed else near is None
 
 
+# Made up for the test: invented insults in and beside quotations.
+@pytest.mark.parametrize(
+    ("text", "abuse", "quoted"),
+    [
+        ('a "grobnak" b', 0, 1),
+        ("er „war ein grobnak“ und du dunzel", 1, 1),
+        ("er »war ein grobnak« und du dunzel", 1, 1),
+        ("« un grobnak » et dunzel « un grobnak »", 1, 2),
+        ("“a grobnak” and dunzel “a grobnak”", 1, 2),
+        ("„er »ist« ein grobnak“ dunzel", 1, 1),
+        ("„»grobnak« dunzel“ vok", 0, 2),
+        ('a 5" pipe, you grobnak, and "a dunzel" there', 1, 1),
+        ('a " b grobnak dunzel', 2, 0),
+        ("“" + "a " * 40 + "grobnak” dunzel “grobnak”", 2, 1),
+        ('a "b\ngrobnak" dunzel', 2, 0),
+    ],
+)
+def test_only_closed_quotations_excuse(text, abuse, quoted):
+    found = toxicity._sums(text, toxicity.Lexicon(["grobnak", "dunzel"]), frozenset(), {})
+    assert (found[0] > 0, round(math.expm1(found[2]))) == (abuse > 0, quoted)
+    assert abuse <= math.expm1(found[0]) + 1e-9 <= 1.5 * abuse + 1e-6
+
+
 def test_learned_scores(spark):
     # Made up for the test: invented insults in invented prose; a few labels are null or have no document.
     rng, insults = random.Random(5), ["grobnak", "smirfle", "dunzel", "vok"]
