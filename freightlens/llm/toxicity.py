@@ -31,7 +31,10 @@ WINDOW = 8  # words within which matches strengthen one another
 QUOTED_WORDS = 30  # a quotation that is not closed within so many words is none
 CACHED_WORDS = 400_000
 
-TOKEN = re.compile(r"[^\W\d_]+|[\"“”„«»\n]")
+# From the first to the last letter or digit between white space or quotation marks.
+RUN = r"""[^\W_](?:[^\s"“”„«»]*[^\W_])?"""
+TOKEN = re.compile(rf"""{RUN}|["“”„«»\n]""")
+RUNS = re.compile(RUN)
 WORD = re.compile(r"[^\W\d_]+")
 # The marks that can close a quotation, by the mark that opens it; some do both, depending on the language.
 CLOSED_BY = {'"': '"', "“": "”", "”": "”", "„": "“”", "«": "»", "»": "«»"}
@@ -99,18 +102,36 @@ class ToxicityModel:
     bias: float = -math.inf
 
 
-def _sums(text: str, lexicon: Lexicon, innocent: frozenset[str], cache: dict[str, int]) -> tuple[float, float, float]:
-    """Abuse, misspelled abuse and quotation in a text. cache: 0 no match, 1 exact, 2 misspelled."""
+def _kinds(run: str, lexicon: Lexicon, innocent: frozenset[str]) -> list[tuple[str, int]]:
+    """The words of a run and their kinds: 0 no match, 1 exact, 2 misspelled.
+
+    A run whose words do not match is also read as one word, as digits and
+    signs may stand for letters.
+    """
+
+    def kind(word: str) -> int:
+        near = None if word in innocent else lexicon.near(word)
+        return 0 if near is None else 1 if near == word else 2
+
+    found = [(word, kind(word)) for word in WORD.findall(run)]
+    if found and found[0][0] != run and not any(k for _, k in found):
+        whole = kind(run)
+        if whole:
+            return [(run, whole)]
+    return found
+
+
+def _sums(text: str, lexicon: Lexicon, innocent: frozenset[str], cache: dict[str, bool]) -> tuple[float, float, float]:
+    """Abuse, misspelled abuse and quotation in a text. cache: whether what stands between white space holds a match."""
     text = text.lower()
     found = False
-    for word in set(WORD.findall(text)):
-        kind = cache.get(word)
-        if kind is None:
+    for part in set(text.split()):
+        held = cache.get(part)
+        if held is None:
             if len(cache) >= CACHED_WORDS:
                 cache.clear()
-            near = None if word in innocent else lexicon.near(word)
-            kind = cache[word] = 0 if near is None else 1 if near == word else 2
-        found = found or kind > 0
+            held = cache[part] = any(k for run in RUNS.findall(part) for _, k in _kinds(run, lexicon, innocent))
+        found = found or held
     if not found:
         return 0.0, 0.0, 0.0
     matches: list[tuple[int, int]] = []  # place and kind
@@ -131,15 +152,15 @@ def _sums(text: str, lexicon: Lexicon, innocent: frozenset[str], cache: dict[str
             elif after or not before:
                 opened |= dict.fromkeys(CLOSED_BY[token], (m.start(), at))
         else:
-            at += 1
-            if token in REPORTING:
-                reported = at
-            # Common words may have left the cache since; they are looked up again.
-            kind = cache[token] if token in cache else 0 if token in innocent else _kind(lexicon, token)
-            if kind:
-                matches.append((at, kind))
-                if at - reported <= 3:
-                    quoted.add(at)
+            plain = cache.get(token) is False
+            for word, kind in ((w, 0) for w in WORD.findall(token)) if plain else _kinds(token, lexicon, innocent):
+                at += 1
+                if word in REPORTING:
+                    reported = at
+                if kind:
+                    matches.append((at, kind))
+                    if at - reported <= 3:
+                        quoted.add(at)
     sums, last = [0.0, 0.0, 0.0], -WINDOW - 1
     for at, kind in matches:
         if at in quoted:
@@ -150,11 +171,6 @@ def _sums(text: str, lexicon: Lexicon, innocent: frozenset[str], cache: dict[str
     return tuple(math.log1p(x) for x in sums)
 
 
-def _kind(lexicon: Lexicon, word: str) -> int:
-    near = lexicon.near(word)
-    return 0 if near is None else 1 if near == word else 2
-
-
 def _measure(text: Column, model: ToxicityModel) -> Column:
     """Struct column: the three sums and the score of a text; null and empty texts have no match."""
 
@@ -207,10 +223,13 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     stretch = F.transform(
         F.sequence(F.lit(1), F.greatest(F.size("words") - 2, F.lit(1))), lambda i: F.xxhash64(F.slice("words", i, 3))
     )
+    # Runs with digits or signs inside are words too, so ordinary ones that look like a term become known.
+    runs = F.regexp_extract_all(F.lower("text"), F.lit(r"""(?U)[\p{L}\p{N}](?:[^\s"“”„«»]*[\p{L}\p{N}])?"""), F.lit(0))
+    mixed = F.filter(runs, lambda run: run.rlike(r"\p{L}") & run.rlike(r"[^\p{L}]"))
     counts = (
-        sample.select("toxic", F.split(F.lower("text"), r"[^\p{L}]+").alias("words"))
+        sample.select("toxic", F.split(F.lower("text"), r"[^\p{L}]+").alias("words"), mixed.alias("mixed"))
         .withColumn("kin", F.array_min(stretch))
-        .select("toxic", "kin", F.explode(F.array_distinct("words")).alias("word"))
+        .select("toxic", "kin", F.explode(F.array_union("words", "mixed")).alias("word"))
         .where("length(word) > 2")
         .groupBy("word", "kin")
         .agg(F.max("toxic").alias("toxic"), F.min("toxic").alias("least"))

@@ -52,6 +52,25 @@ def test_only_closed_quotations_excuse(text, abuse, quoted):
     assert abuse <= math.expm1(found[0]) + 1e-9 <= 1.5 * abuse + 1e-6
 
 
+# Made up for the test: invented insults with digits and signs for letters.
+@pytest.mark.parametrize(
+    ("text", "misspelled", "exact"),
+    [
+        ("you gr0bnak", 1, 0),
+        ("you (gro-bnak)!", 1, 0),
+        ('"a" b d4nzel... and "c"', 1, 0),
+        ("dunze1, gr*bnak", 2, 0),
+        ("dunzel/grobnak's", 0, 2),
+        ("gr0bn4k 12345 du-nz-el", 0, 0),
+        ("dun-el", 0, 0),
+    ],
+)
+def test_signs_inside_a_word_are_errors_too(text, misspelled, exact):
+    found = toxicity._sums(text, toxicity.Lexicon(["grobnak", "dunzel"]), frozenset({"dun-el"}), {})
+    assert (found[0] > 0, found[1] > 0, found[2]) == (exact > 0, misspelled > 0, 0)
+    assert misspelled <= math.expm1(found[1]) + 1e-9 <= 1.5 * misspelled + 1e-6
+
+
 def test_learned_scores(spark):
     # Made up for the test: invented insults in invented prose; a few labels are null or have no document.
     rng, insults = random.Random(5), ["grobnak", "smirfle", "dunzel", "vok"]
