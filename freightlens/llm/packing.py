@@ -4,7 +4,9 @@ Documents longer than a sequence are cut; every other one stays whole. Which
 pieces share a sequence is searched by a grouping genetic algorithm: a
 candidate is a set of sequences, and a child takes whole well-filled sequences
 from one parent, drops the other parent's sequences that hold the same
-documents, and puts what those lose where it fits best. Pieces are dealt to
+documents, and puts what those lose where it fits best, if need be in place of
+a shorter piece. The first candidate is the better of best-fit packing and of
+sequences built from pieces and pairs that fill them up. Pieces are dealt to
 shards at random; several islands evolve each shard apart, and after each
 epoch the best candidate of a shard migrates to all of its islands.
 """
@@ -155,6 +157,57 @@ def best_fit(bins: Bins, sizes: list[int], loose: list[int], length: int) -> Bin
     return bins
 
 
+def well_fitting(sizes: list[int], length: int) -> Bins:
+    """Sequences of the longest piece left and the single pieces or pairs that fill it best."""
+    left: dict[int, list[int]] = {}
+    for i, size in enumerate(sizes):
+        left.setdefault(size, []).append(i)
+    # Bit s of one number, and bit length - s of the other, say that a piece of size s is left.
+    up, down = (sum(1 << n for n in places) for places in (left, [length - s for s in left]))
+    bins: Bins = []
+    while up:
+        room, inside, found = length, [], [up.bit_length() - 1]
+        while found:
+            for size in found:
+                inside.append(left[size].pop())
+                room -= size
+                if not left[size]:
+                    up ^= 1 << size
+                    down ^= 1 << length - size
+            found = []
+            longest, shortest = up.bit_length() - 1, (up & -up).bit_length() - 1
+            for total in range(min(room, 2 * longest), max(shortest, 1) - 1, -1):
+                if up >> total & 1:
+                    found = [total]
+                    break
+                pairs = up & down >> length - total
+                if total % 2 == 0 and pairs >> total // 2 & 1 and len(left[total // 2]) < 2:
+                    pairs ^= 1 << total // 2
+                if pairs:
+                    longer = pairs.bit_length() - 1
+                    found = [longer, total - longer]
+                    break
+        bins.append(inside)
+    return bins
+
+
+def swapped(bins: Bins, sizes: list[int], loose: list[int], length: int) -> tuple[Bins, list[int]]:
+    """``bins`` with pieces replaced by longer ones of ``loose`` that fill them better, and what is loose then."""
+    waiting, done = sorted((sizes[i], i) for i in loose), []
+    for b in bins:
+        b, room = list(b), length - sum(sizes[i] for i in b)
+        for n, i in enumerate(b):
+            if not room or not waiting:
+                break
+            at = bisect_left(waiting, (sizes[i] + room + 1, -1)) - 1
+            if at >= 0 and waiting[at][0] > sizes[i]:
+                size, b[n] = waiting.pop(at)
+                room -= size - sizes[i]
+                insort(waiting, (sizes[i], i))
+        done.append(b)
+    return done, [i for _, i in waiting]
+
+
 def crossover(giver: Bins, taker: Bins, sizes: list[int], length: int, rng: random.Random) -> Bins:
     """``taker`` with some well-filled sequences of ``giver`` in place of those that held their documents."""
     fill = [sum(sizes[i] for i in b) for b in giver]
@@ -167,7 +220,8 @@ def crossover(giver: Bins, taker: Bins, sizes: list[int], length: int, rng: rand
             kept.append(b)
         else:
             loose += [i for i in b if i not in taken]
-    return best_fit(injected + kept, sizes, loose, length)
+    bins, loose = swapped(injected + kept, sizes, loose, length)
+    return best_fit(bins, sizes, loose, length)
 
 
 def fitness(bins: Bins, sizes: list[int]) -> tuple[int, int]:
@@ -179,7 +233,7 @@ def evolve(sizes: list[int], elite: list[int] | None, length: int, seed: int, ge
     """The sequence number of each size in the best candidate found, starting from ``elite`` if given."""
     least, rng, everything = -(-sum(sizes) // length), random.Random(seed), range(len(sizes))
     if elite is None:
-        start = best_fit([], sizes, list(everything), length)
+        start = max(best_fit([], sizes, list(everything), length), well_fitting(sizes, length), key=lambda b: fitness(b, sizes))
     else:
         start = [[] for _ in range(max(elite, default=-1) + 1)]
         for i, n in enumerate(elite):

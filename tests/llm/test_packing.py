@@ -64,3 +64,15 @@ def test_crossover_keeps_each_document_once_and_evolution_never_gets_worse():
     assert all(sum(sizes[i] for i in b) <= 100 for b in child)
     number = packing.evolve(sizes, None, 100, 1)
     assert max(packing.evolve(sizes, number, 100, 2)) <= max(number) < len(first)
+
+
+@pytest.mark.parametrize(("least", "most"), [(450, 900), (300, 1100), (1, 60), (2, 2047), (700, 700)])
+def test_pieces_of_any_length_fill_sequences_well(least, most):
+    rng = packing.random.Random(7)
+    sizes = [rng.randint(least, most) for _ in range(4000)]
+    bins = packing.well_fitting(sizes, 2048)
+    assert sorted(i for b in bins for i in b) == list(range(4000))
+    assert all(sum(sizes[i] for i in b) <= 2048 for b in bins)
+    number = packing.evolve(sizes, None, 2048, 1)
+    bound = 2000 if least == 700 else sum(sizes) / 2048
+    assert max(number) + 1 <= 1.02 * bound + 1
