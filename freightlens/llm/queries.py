@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.llm import exact_dedup, html_text, language_id, language_model, license_scan, mixing, packing, simhash, toxicity
-from freightlens.llm import vector_search
+from freightlens.llm import sharding, vector_search
 from freightlens.llm.common import held_out, table
 
 TOXIC_FROM = 0.7  # score from which a document counts as toxic
@@ -77,3 +77,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packing.pack(packing.token_pieces(table(spark, folder, "documents"), packing.tokenizer_path()))
+
+
+def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of each document, and its place there; 24 shards hold equal bytes."""
+    return sharding.sharded(table(spark, folder, "documents"), 24).select(
+        "doc_id",
+        sharding.record_bytes(F.col("text")).alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
