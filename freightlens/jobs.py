@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightlens.operators import changes, derive, models, sketches, validate
-from freightlens.plans import batch, dashboard, detail, reports
+from freightlens.operators import carrier_load, changes, derive, models, sketches, validate
+from freightlens.plans import batch, dashboard, detail, published, reports
 from freightlens.session import ensure_checkpoint_dir, run_dir
 from freightlens.sources import carrier_csv, files
 from freightlens.sources.tables import Star, read_star, read_table
@@ -274,6 +274,19 @@ def validated_star_load(spark: SparkSession, folder: str) -> DataFrame:
     return accepted.shipments
 
 
+def load_carrier_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the carrier lines into a new fact table and quarantines the rest; returns the receipt per file."""
+    return carrier_load.load(spark, _lines(spark, folder), _star(spark, folder), run_dir(spark, "load_carrier_files"))
+
+
+def load_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Exports the calendar of the fact's ship dates as CSV; returns it loaded back as a typed table."""
+    written = files.export_star_csv(
+        {"date_dim": derive.calendar_of(read_table(spark, folder, "shipments"))}, run_dir(spark, "load_calendar")
+    )
+    return files.read_table_csv(spark, written["date_dim"], "date_dim")
+
+
 # --- Change feed -------------------------------------------------------------------
 
 def _changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,6 +303,16 @@ def apply_shipment_changes(spark: SparkSession, folder: str, root: str | None =
     return changes.visible(changes.read_version(spark, root, version))
 
 
+def refresh_monthly_financials(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes the monthly figures, refreshes the months that the change feed restates; returns the restatement."""
+    out, star = run_dir(spark, "refresh_monthly_financials"), _star(spark, folder)
+    published.publish(published.month_figures(star), f"{out}/figures")
+    published.restatement(star, _changes(spark, folder)).write.parquet(f"{out}/restatement")
+    restated = spark.read.parquet(f"{out}/restatement")
+    published.refresh(spark, restated, f"{out}/figures")
+    return restated
+
+
 def fact_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return changes.fact_as_of(read_table(spark, folder, "shipments"), _changes(spark, folder),
                               "2026-04-30 00:00:00")

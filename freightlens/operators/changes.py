@@ -24,6 +24,7 @@ a newer image or resurrects a deleted shipment.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from pyspark.sql import types as T
 
 from freightlens.functions.dates import utc_instant
 from freightlens.functions.rules import any_true, names_where
-from freightlens.schemas import FACT_COLUMNS, SHIPMENTS
+from freightlens.schemas import FACT_COLUMNS, SHIPMENT_CHANGES, SHIPMENTS
 
 VERSION_AT, VERSION_ID, DELETED = "version_at", "version_id", "deleted"
 IMAGE_COLUMNS = tuple(c for c in FACT_COLUMNS if c != "shipment_id")
@@ -45,17 +46,27 @@ VERSIONED = T.StructType(
 )
 
 
-def first_arrivals(changes: DataFrame) -> DataFrame:
-    """Each change message once: the copy that arrived first (earliest ``received_at``).
+def copy_order(wanted: Iterable[str]) -> list[str]:
+    """The columns that order the copies of one change message, for a result with the columns ``wanted``.
 
-    Copies of a resent message are identical apart from ``received_at``; should
-    they differ, the earliest copy, then the least content, is taken, so the
-    result never depends on partitioning. A hash aggregate on the message id
-    with a map-side partial step.
+    The earliest ``received_at`` comes first, then the least content, column by
+    column in table order. Columns after the last wanted one can only tell
+    apart copies that agree in all wanted ones, so they need not be read.
     """
-    rest = [c for c in changes.columns if c not in ("change_id", "received_at")]
-    copy = F.struct("received_at", *rest)
-    return changes.groupBy("change_id").agg(F.min(copy).alias("m")).select("change_id", "m.*")
+    columns = SHIPMENT_CHANGES.fieldNames()
+    last = max(map(columns.index, wanted))
+    return ["received_at", *(c for c in columns[: last + 1] if c not in ("change_id", "received_at"))]
+
+
+def first_arrivals(changes: DataFrame, wanted: Iterable[str]) -> DataFrame:
+    """change_id and the columns ``wanted`` of each change message once: of the copy that arrived first.
+
+    Other copies of a resent message never count, even if they differ. A hash
+    aggregate on the message id with a map-side partial step.
+    """
+    wanted = [c for c in wanted if c != "change_id"]
+    copy = F.min(F.struct(*copy_order(wanted))).alias("m")
+    return changes.groupBy("change_id").agg(copy).select("change_id", *[f"m.{c}" for c in wanted])
 
 
 def winning_changes(changes: DataFrame) -> DataFrame:
@@ -65,7 +76,7 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     """
     image = F.struct("changed_at", "change_id", "op", *IMAGE_COLUMNS)
     return (
-        first_arrivals(changes.select("change_id", "received_at", "shipment_id", "changed_at", "op", *IMAGE_COLUMNS))
+        first_arrivals(changes, ("shipment_id", "changed_at", "op", *IMAGE_COLUMNS))
         .groupBy("shipment_id")
         .agg(F.max(image).alias("w"))
         .select("shipment_id", "w.*")
@@ -172,15 +183,27 @@ def apply_to_latest(spark: SparkSession, root: str, snapshot: DataFrame, changes
     """Merges ``changes`` into the latest version under ``root`` and writes the next one; returns its number.
 
     Versions and delete markers carry over, so a change older than one applied
-    by an earlier run never wins. The first run starts from ``snapshot``.
+    by an earlier run never wins. The ids of applied messages are kept beside
+    the table: a copy that arrives in a later run has no effect, even if it
+    differs. The first run starts from ``snapshot``.
     """
     latest = latest_version(spark, root)
-    current = versioned_snapshot(snapshot) if latest is None else read_version(spark, root, latest)
     version = (latest or 0) + 1
-    write_version(merge_changes(current, changes), root, version)
+    if latest is None:
+        current, fresh = versioned_snapshot(snapshot), changes
+    else:
+        current = read_version(spark, root, latest)
+        applied = spark.read.schema("change_id long").parquet(*(_applied_path(root, v) for v in range(1, version)))
+        fresh = changes.join(applied, "change_id", "left_anti")
+    fresh.select("change_id").distinct().write.mode("overwrite").parquet(_applied_path(root, version))
+    write_version(merge_changes(current, fresh), root, version)
     return version
 
 
+def _applied_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/applied/v{version:08d}"
+
+
 # --- Deduplication, audit and history --------------------------------------------
 
 
@@ -282,8 +305,7 @@ def status_history(changes: DataFrame) -> DataFrame:
     hour of a shipment; the last change of an hour takes the first change of
     the shipment's next hour, from one row per shipment and hour.
     """
-    d = first_arrivals(changes.select("change_id", "received_at", "shipment_id", "changed_at", "op",
-                                      "delivery_status"))
+    d = first_arrivals(changes, ("shipment_id", "changed_at", "op", "delivery_status"))
     hourly = d.withColumn("hour", F.floor(F.unix_micros("changed_at") / F.lit(3_600_000_000)))
     run = Window.partitionBy("shipment_id", "hour").orderBy("changed_at", "change_id")
     within = hourly.withColumn("next_at", F.lead("changed_at").over(run)).withColumn(

@@ -72,7 +72,7 @@ def change_latency_by_source(changes: DataFrame) -> DataFrame:
     """Feed lag per change source and UTC day of ``changed_at``: messages, and the
     approximate median, 90th percentile and maximum of minutes from change to
     first arrival. Each message counts once (its first-arrived copy)."""
-    firsts = first_arrivals(changes.select("change_id", "received_at", "changed_at", "source"))
+    firsts = first_arrivals(changes, ("received_at", "changed_at", "source"))
     lag = (F.unix_micros("received_at") - F.unix_micros("changed_at")) / F.lit(60_000_000.0)
     q = F.percentile_approx(lag, [0.5, 0.9], PERCENTILE_ACCURACY)
     return (

@@ -109,6 +109,11 @@ def _monthly_totals(detail: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def totals_by_month(detail: DataFrame) -> DataFrame:
+    """Non-cancelled revenue and profit per ship_year and ship_month_num."""
+    return _monthly_totals(detail, [])
+
+
 def monthly_financials(detail: DataFrame) -> DataFrame:
     """Non-cancelled revenue, profit and margin per month, with change and growth.
 

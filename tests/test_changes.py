@@ -158,3 +158,20 @@ def test_versions_carry_over_between_runs(spark, tmp_path):
     first = sorted(map(str, changes.visible(changes.read_version(spark, root, 1)).collect()))
     assert changes.apply_to_latest(spark, root, snap, older) == 2
     assert sorted(map(str, changes.visible(changes.read_version(spark, root, 2)).collect())) == first
+
+
+def test_later_copy_that_differs_has_no_effect_in_a_later_run(spark, tmp_path):
+    root, snap = str(tmp_path / "fact"), fixtures.shipments_df(spark)
+    changes.apply_to_latest(spark, root, snap, _df(spark, [_change(70, "update", 1, 10, status="Delayed")]))
+    first = _fact(changes.visible(changes.read_version(spark, root, 1)))
+    other = [_change(70, "update", 1, 50, received=60, status="Returned"), _change(70, "delete", 3, 50, received=60)]
+    changes.apply_to_latest(spark, root, snap, _df(spark, other))
+    assert _fact(changes.visible(changes.read_version(spark, root, 2))) == first
+
+
+def test_copies_received_together_are_compared_in_table_order(spark):
+    feed = _df(spark, [_change(80, "update", 9, 20), _change(80, "insert", 50, 20), _change(80, "insert", 10, 20)])
+    # Equal received_at: the op comes before the shipment id.
+    (kept,) = changes.first_arrivals(feed, ("shipment_id", "op")).collect()
+    assert tuple(kept) == (80, 10, "insert")
+    assert changes.copy_order(("op",)) == ["received_at", "op"]
