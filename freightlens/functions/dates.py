@@ -38,6 +38,7 @@ def epoch_day(d: Column) -> Column:
 
 
 MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_HOUR = 3_600_000_000
 
 
 def utc_date(ts: Column) -> Column:
@@ -45,6 +46,11 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def utc_hour(ts: Column) -> Column:
+    """The start of the UTC clock hour that a timestamp lies in."""
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR))
+
+
 def utc_instant(at: str | dt.datetime) -> Column:
     """A timestamp literal for a UTC wall-clock time (``2026-04-30 00:00:00``) or an aware datetime."""
     if isinstance(at, dt.datetime):

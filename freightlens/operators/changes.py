@@ -116,39 +116,47 @@ def versioned_snapshot(shipments: DataFrame) -> DataFrame:
     )
 
 
-def _newer(at: Column, cid: Column, cur_at: Column, cur_id: Column) -> Column:
-    return cur_at.isNull() | (at > cur_at) | ((at == cur_at) & (cid > cur_id))
-
-
-def merge_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """Applies changes to a versioned fact, keeping only changes newer than what is stored.
-
-    Only ids that changed before carry a version, so the comparison joins the
-    (small) winners with the (small) set of versioned ids; the full fact is
-    touched once, by an anti-join on the ids that take a new image.
-    """
-    winners = winning_changes(changes)
-    stored = (
-        current.filter(F.col(VERSION_AT).isNotNull())
-        .groupBy("shipment_id")
-        .agg(F.max(F.struct(VERSION_AT, VERSION_ID)).alias("v"))
-        .select("shipment_id", F.col("v").getField(VERSION_AT).alias("cur_at"),
-                F.col("v").getField(VERSION_ID).alias("cur_id"))
-    )
-    fresh = (
-        winners.join(stored, "shipment_id", "left")
-        .filter(_newer(F.col("changed_at"), F.col("change_id"), F.col("cur_at"), F.col("cur_id")))
-    )
-    kept = current.join(fresh.select("shipment_id"), "shipment_id", "left_anti")
+def winning_images(changes: DataFrame) -> DataFrame:
+    """The winning change of each shipment as a row of a versioned table; a delete is a marker without values."""
     deleted = F.col("op") == "delete"
-    images = fresh.select(
+    return winning_changes(changes).select(
         "shipment_id",
         *[F.when(~deleted, F.col(c)).alias(c) for c in IMAGE_COLUMNS],
         F.col("changed_at").alias(VERSION_AT),
         F.col("change_id").alias(VERSION_ID),
         deleted.alias(DELETED),
     )
-    return kept.select(*VERSIONED.fieldNames()).unionByName(images)
+
+
+def newer_images(images: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of ``images`` that are newer than what ``stored``, a versioned table, holds for their shipment.
+
+    Only ids that changed before carry a version, so few rows are compared.
+    """
+    current = (
+        stored.filter(F.col(VERSION_AT).isNotNull())
+        .groupBy(F.col("shipment_id").alias("id"))
+        .agg(F.max(F.struct(VERSION_AT, VERSION_ID)).alias("current"))
+    )
+    newer = F.col("current").isNull() | (F.struct(VERSION_AT, VERSION_ID) > F.col("current"))
+    return images.join(current, F.col("shipment_id") == F.col("id"), "left").filter(newer).select(*VERSIONED.fieldNames())
+
+
+def newest_images(images: DataFrame) -> DataFrame:
+    """The newest image of each shipment among rows of versioned tables that all carry a version."""
+    rest = [c for c in VERSIONED.fieldNames() if c not in ("shipment_id", VERSION_AT, VERSION_ID)]
+    newest = F.max(F.struct(VERSION_AT, VERSION_ID, *rest)).alias("newest")
+    return images.groupBy("shipment_id").agg(newest).select("shipment_id", "newest.*").select(*VERSIONED.fieldNames())
+
+
+def merge_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """Applies changes to a versioned fact, keeping only changes newer than what is stored.
+
+    The full fact is touched once, by an anti-join on the ids that take a new image.
+    """
+    fresh = newer_images(winning_images(changes), current)
+    kept = current.join(fresh.select("shipment_id"), "shipment_id", "left_anti")
+    return kept.select(*VERSIONED.fieldNames()).unionByName(fresh)
 
 
 def visible(versioned: DataFrame) -> DataFrame:

@@ -1,17 +1,10 @@
 """Streaming views of the change feed itself: deduplicated messages, daily
-volumes with late arrivals, and watermarked hourly counts.
+volumes, late changes per hour, and watermarked hourly counts.
 
-Deduplication keeps each change message once, from its first arrival. Each
-micro-batch first reduces its own copies per ``change_id`` (earliest
-``received_at``), then drops ids already emitted by earlier batches. Emitted
-messages are stored partitioned by the UTC day of ``changed_at``; a resent
-message is identical to the original, so the lookup reads only the day
-folders the batch touches. Output of batch ``e`` is written to its own
-folder with overwrite, so a replayed batch leaves exactly one copy.
-
-Daily volumes are maintained from the same batches: the per-(day, source,
-op) counts of newly emitted messages are added to the running table, which
-is written as a new version per batch (tiny: days x sources x ops).
+The first three come from one stream that takes each change message once (see
+``messages``). Its new messages are a log of the feed without copies. Running
+counts per day and per hour are brought up to date from each batch's messages
+and written as a new version, which is tiny: days, or hours, by source.
 
 Hourly counts use Structured Streaming's own watermark: an hour closes once
 the watermark (latest ``changed_at`` seen minus the allowed lateness) passes
@@ -22,128 +15,108 @@ dropped.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from freightlens.functions.dates import utc_date
-
-MESSAGE_COLUMNS = ("change_id", "op", "shipment_id", "changed_at", "received_at", "source")
-MESSAGES = T.StructType([
-    T.StructField("change_id", T.LongType()),
-    T.StructField("op", T.StringType()),
-    T.StructField("shipment_id", T.LongType()),
-    T.StructField("changed_at", T.TimestampType()),
-    T.StructField("received_at", T.TimestampType()),
-    T.StructField("source", T.StringType()),
-    T.StructField("changed_day", T.DateType()),
-    T.StructField("epoch", T.LongType()),
-])
-VOLUME = T.StructType([
-    T.StructField("day", T.DateType()),
-    T.StructField("source", T.StringType()),
-    T.StructField("op", T.StringType()),
-    T.StructField("changes", T.LongType()),
-    T.StructField("late_changes", T.LongType()),
-])
-
-
-def first_copies(batch: DataFrame) -> DataFrame:
-    """Per change_id within one batch: the earliest-received copy."""
-    rest = [c for c in MESSAGE_COLUMNS if c not in ("change_id", "received_at")]
-    return (
-        batch.groupBy("change_id")
-        .agg(F.min(F.struct("received_at", *rest)).alias("m"))
-        .select("change_id", "m.*")
-        .select(*MESSAGE_COLUMNS)
-        .withColumn("changed_day", utc_date(F.col("changed_at")))
-    )
+from freightlens.functions.dates import utc_date, utc_hour
+from freightlens.operators.changes import latest_version, version_path
+from freightlens.streaming import messages
 
+MESSAGE_COLUMNS = ("op", "shipment_id", "changed_at", "received_at", "source")
 
-def emitted(spark: SparkSession, out: str) -> DataFrame:
-    """All messages emitted so far (one row per change_id)."""
-    return spark.read.schema(MESSAGES).parquet(f"{out}/messages")
 
+@dataclass(frozen=True)
+class RunningCounts:
+    """Counts over messages that are brought up to date by merging those of new ones."""
 
-def volume_path(out: str, version: int) -> str:
-    return f"{out}/daily_volume/v{version:08d}"
+    keys: tuple[str, ...]
+    schema: str
+    count: Callable[[DataFrame, Column], DataFrame]  # from messages and the allowance
+    merge: dict[str, Callable[[str], Column]]
 
 
-def _daily_counts(messages: DataFrame, lateness: str) -> DataFrame:
-    late = F.col("received_at") > F.col("changed_at") + F.expr(f"INTERVAL {lateness}")
-    return messages.groupBy(F.col("changed_day").alias("day"), "source", "op").agg(
+def _daily_counts(found: DataFrame, allowance: Column) -> DataFrame:
+    late = F.col("received_at") > F.col("changed_at") + allowance
+    return found.groupBy(utc_date(F.col("changed_at")).alias("day"), "source", "op").agg(
         F.count(F.lit(1)).alias("changes"), F.count_if(late).alias("late_changes")
     )
 
 
-def dedupe_batch(spark: SparkSession, out: str, lateness: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function: emit new messages of batch ``epoch`` and update daily volumes."""
-
-    def run(batch: DataFrame, epoch: int) -> None:
-        firsts = first_copies(batch)
-        # The days a batch touches are few (a batch covers minutes to hours of arrivals).
-        days = [r[0] for r in batch.select(utc_date(F.col("changed_at"))).distinct().collect()]
-        earlier = (
-            emitted(spark, out)
-            .filter(F.col("changed_day").isin(days) & (F.col("epoch") < epoch))
-            .select("change_id")
-        )
-        fresh = firsts.join(earlier, "change_id", "left_anti")
-        (
-            fresh.withColumn("epoch", F.lit(epoch).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("changed_day", "epoch")
-            .parquet(f"{out}/messages")
-        )
-        new = emitted(spark, out).filter(F.col("changed_day").isin(days) & (F.col("epoch") == epoch))
-        added = _daily_counts(new, lateness)
-        previous = (
-            spark.read.schema(VOLUME).parquet(volume_path(out, epoch - 1)) if epoch > 0
-            else spark.createDataFrame([], VOLUME)
-        )
-        total = (
-            previous.unionByName(added)
-            .groupBy("day", "source", "op")
-            .agg(F.sum("changes").alias("changes"), F.sum("late_changes").alias("late_changes"))
-        )
-        total.write.mode("overwrite").parquet(volume_path(out, epoch))
+def _hourly_lateness(found: DataFrame, allowance: Column) -> DataFrame:
+    timed = found.withColumn("hour", utc_hour(F.col("changed_at")))
+    late = F.col("received_at") > F.col("hour") + F.expr("INTERVAL 1 HOUR") + allowance
+    return timed.groupBy("source", "hour").agg(
+        F.count_if(late).alias("late_changes"),
+        F.count_if(~late).alias("counted_changes"),
+        F.max(F.when(late, F.col("received_at"))).alias("last_received_at"),
+    )
+
+
+RUNNING = {
+    "daily_volume": RunningCounts(
+        ("day", "source", "op"),
+        "day date, source string, op string, changes long, late_changes long",
+        _daily_counts,
+        {"changes": F.sum, "late_changes": F.sum},
+    ),
+    "hourly_lateness": RunningCounts(
+        ("source", "hour"),
+        "source string, hour timestamp, late_changes long, counted_changes long, last_received_at timestamp",
+        _hourly_lateness,
+        {"late_changes": F.sum, "counted_changes": F.sum, "last_received_at": F.max},
+    ),
+}
+
+
+def advance_counts(spark: SparkSession, out: str, allowance: str) -> Callable[[DataFrame, int], None]:
+    """Brings all running counts from the version of batch ``epoch - 1`` to that of ``epoch``."""
+
+    def run(found: DataFrame, epoch: int) -> None:
+        for name, running in RUNNING.items():
+            total = running.count(found, F.expr(f"INTERVAL {allowance}"))
+            if epoch > 0:
+                before = spark.read.schema(running.schema).parquet(version_path(f"{out}/{name}", epoch - 1))
+                merged = [how(column).alias(column) for column, how in running.merge.items()]
+                total = before.unionByName(total).groupBy(*running.keys).agg(*merged)
+            total.coalesce(1).write.mode("overwrite").parquet(version_path(f"{out}/{name}", epoch))
 
     return run
 
 
 def start_dedupe_stream(stream: DataFrame, out: str, checkpoint: str, lateness: str = "1 hour",
                         available_now: bool = True) -> StreamingQuery:
-    """Starts the deduplicating sink for the change feed."""
-    spark = stream.sparkSession
-    # Make sure the message table exists (an append of nothing), so lookups never miss it.
-    spark.createDataFrame([], MESSAGES).write.mode("append").partitionBy("changed_day", "epoch").parquet(
-        f"{out}/messages"
-    )
-    writer = (
-        stream.select(*MESSAGE_COLUMNS)
-        .writeStream.foreachBatch(dedupe_batch(spark, out, lateness))
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    """Starts taking each change once; a change later than ``lateness`` counts as late."""
+    handle = advance_counts(stream.sparkSession, out, lateness)
+    return messages.start_once(stream, MESSAGE_COLUMNS, f"{out}/messages", checkpoint, handle, available_now)
 
 
 def deduped_changes(spark: SparkSession, out: str) -> DataFrame:
     """Each change once, with its first arrival time."""
-    return emitted(spark, out).select("change_id", "op", "shipment_id", "changed_at", "received_at")
+    found = messages.logged(spark, f"{out}/messages", MESSAGE_COLUMNS)
+    return found.select("change_id", "op", "shipment_id", "changed_at", "received_at")
 
 
-def latest_volume_version(spark: SparkSession, out: str) -> int:
-    return int(emitted(spark, out).agg(F.max("epoch")).first()[0])
+def running_counts(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """Running counts as of the last finished batch."""
+    root = f"{out}/{name}"
+    return spark.read.schema(RUNNING[name].schema).parquet(version_path(root, latest_version(spark, root)))
 
 
 def change_volume_by_day(spark: SparkSession, out: str) -> DataFrame:
-    """Daily change counts per source and op, with late arrivals, as of the last batch."""
-    v = spark.read.schema(VOLUME).parquet(volume_path(out, latest_volume_version(spark, out)))
-    return v.select("day", "source", "op", "changes", "late_changes")
+    """Daily change counts per source and op, with late arrivals."""
+    return running_counts(spark, out, "daily_volume")
+
+
+def late_change_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """Sources and hours with changes that arrived after the hour's counts had closed.
+
+    Counts close the allowed lateness after the hour's end; a change received
+    just then is still in time.
+    """
+    return running_counts(spark, out, "hourly_lateness").filter("late_changes > 0")
 
 
 def hourly_counts(stream: DataFrame, lateness: str = "1 hour") -> DataFrame:

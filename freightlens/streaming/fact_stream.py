@@ -1,20 +1,19 @@
 """Keeping the shipment fact (and reports over it) current as changes stream in.
 
-The fact is kept as an immutable base (the starting snapshot) plus a
-versioned table of *changed shipments* only: for every shipment id that any
-change has touched, its winning image or a delete tombstone, with the
-(changed_at, change_id) version that produced it (see ``operators.changes``).
-Micro-batch ``e`` merges its messages into changed-shipments version ``e``
-and writes version ``e + 1``; version 0 is empty. Each batch therefore
-rewrites only the changed shipments, never the whole fact.
-
-The current fact is read by merging the two: base rows of ids without a
-change, plus the live images of changed ids. Writing a version overwrites
-its own folder, so a batch replayed after a failure rewrites the same
-version from the same inputs: nothing is lost or applied twice. Changes
-older than the stored image of an id lose the version comparison, so late
-messages never overwrite newer images or resurrect a deleted shipment, and
-resent messages have no further effect.
+The fact is kept as an immutable base (the starting snapshot) plus the images
+of *changed shipments*. Each micro-batch appends the winning image, or a delete
+marker, of every shipment that it changes, with the (changed_at, change_id)
+version that produced it (see ``operators.changes``): it writes what it
+changes, however many shipments changed before. After every ``FULL_EVERY``
+batches the newest image of each shipment is also written out in full, so a
+reader merges one full table and a bounded number of batches.
+
+The current fact is base rows of ids without a change, plus the newest live
+images. Writing a version overwrites its own folder, so a batch replayed after
+a failure rewrites the same version from the same inputs: nothing is lost or
+applied twice. Changes older than the stored image of an id lose the version
+comparison, so late messages never overwrite newer images or resurrect a
+deleted shipment. Each message counts once (see ``messages``).
 
 After each version, registered reports take up the difference to the version
 before (see ``live_reports``) and are written beside it under the same version
@@ -38,12 +37,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from freightlens.operators import changes as merge
 from freightlens.schemas import FACT_COLUMNS
-from freightlens.streaming import live_reports
+from freightlens.streaming import live_reports, messages
 from freightlens.streaming.live_reports import LiveReport
 
 LOG = "_versions"
 LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
 ID_RANGES = 100
+FULL_EVERY = 32
+CHANGE_COLUMNS = ("op", "changed_at", "received_at", *FACT_COLUMNS)
 
 
 def _log_version(spark: SparkSession, root: str, version: int) -> None:
@@ -54,8 +55,16 @@ def _base(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(merge.VERSIONED).parquet(f"{root}/base")
 
 
-def _changed(spark: SparkSession, root: str, version: int) -> DataFrame:
-    return merge.read_version(spark, f"{root}/changed", version)
+def _changed(spark: SparkSession, root: str, version: int, full: int | None = None) -> DataFrame:
+    """The newest image of each changed shipment as of ``version``, from the full table of version ``full`` on."""
+    full = version - version % FULL_EVERY if full is None else full
+    written = merge.read_version(spark, f"{root}/full", full)
+    if version == full:
+        return written
+    later = spark.read.schema(merge.VERSIONED).parquet(
+        *(merge.version_path(f"{root}/changed", v) for v in range(full + 1, version + 1))
+    )
+    return merge.newest_images(written.unionByName(later))
 
 
 def fact_at(spark: SparkSession, root: str, version: int) -> DataFrame:
@@ -85,8 +94,9 @@ def _near(ids: DataFrame) -> Column:
 
 def _difference(spark: SparkSession, root: str, version: int) -> tuple[DataFrame, DataFrame]:
     """The fact rows that ``version`` added to the one before, and those that it removed."""
-    before, after = _changed(spark, root, version - 1), _changed(spark, root, version)
-    fresh = after.join(before.select(merge.VERSION_ID), merge.VERSION_ID, "left_anti")
+    images = merge.read_version(spark, f"{root}/changed", version)
+    before = _changed(spark, root, version - 1).join(images.select("shipment_id"), "shipment_id", "left_semi")
+    fresh = merge.newer_images(images, before)
     ids = fresh.select("shipment_id")
     first_changed = ids.join(before.select("shipment_id"), "shipment_id", "left_anti")
     from_base = _base(spark, root).filter(_near(first_changed)).join(first_changed, "shipment_id", "left_semi")
@@ -109,7 +119,7 @@ def init_fact_table(shipments: DataFrame, root: str, reports: dict[str, LiveRepo
     and the reports of version 0."""
     spark = shipments.sparkSession
     _write_base(merge.versioned_snapshot(shipments), root)
-    merge.write_version(spark.createDataFrame([], merge.VERSIONED), f"{root}/changed", 0)
+    merge.write_version(spark.createDataFrame([], merge.VERSIONED), f"{root}/full", 0)
     live_reports.start(fact_at(spark, root, 0), root, reports or {})
     _log_version(spark, root, 0)
 
@@ -118,12 +128,14 @@ def refold(spark: SparkSession, root: str, new_root: str, reports: dict[str, Liv
     """Starts a fact at ``new_root`` with the live rows of ``root``'s latest version as its base.
 
     The changed shipments' versions and delete markers become version 0 of the
-    new changed table, which a stream with a new checkpoint continues.
+    new fact, which a stream with a new checkpoint continues. As that stream has
+    not seen the earlier messages, a copy of one counts if it is newer than the
+    shipment's image.
     """
     version = latest_version(spark, root)
     changed = _changed(spark, root, version)
     _write_base(merge.versioned_snapshot(fact_at(spark, root, version)), new_root)
-    merge.write_version(changed, f"{new_root}/changed", 0)
+    merge.write_version(changed, f"{new_root}/full", 0)
     live_reports.start(fact_at(spark, new_root, 0), new_root, reports or {})
     _log_version(spark, new_root, 0)
 
@@ -146,12 +158,14 @@ def apply_batch(spark: SparkSession, root: str, reports: dict[str, LiveReport])
     """The foreachBatch function for micro-batch ``epoch``: version epoch -> epoch + 1."""
 
     def run(batch: DataFrame, epoch: int) -> None:
-        merged = merge.merge_changes(_changed(spark, root, epoch), batch)
-        merge.write_version(merged, f"{root}/changed", epoch + 1)
+        version = epoch + 1
+        merge.write_version(merge.winning_images(batch), f"{root}/changed", version)
+        if version % FULL_EVERY == 0:
+            merge.write_version(_changed(spark, root, version, version - FULL_EVERY), f"{root}/full", version)
         if reports:
-            added, removed = _difference(spark, root, epoch + 1)
-            live_reports.advance(added, removed, root, epoch + 1, reports)
-        _log_version(spark, root, epoch + 1)
+            added, removed = _difference(spark, root, version)
+            live_reports.advance(added, removed, root, version, reports)
+        _log_version(spark, root, version)
 
     return run
 
@@ -163,12 +177,5 @@ def start_fact_stream(stream: DataFrame, root: str, checkpoint: str, reports: di
     ``init_fact_table`` must have written version 0. With ``available_now``
     the query consumes what has landed and stops; otherwise it runs on.
     """
-    spark = stream.sparkSession
-    writer = (
-        stream.writeStream.foreachBatch(apply_batch(spark, root, reports or {}))
-        .option("checkpointLocation", checkpoint)
-    )
-    if query_name:
-        writer = writer.queryName(query_name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    handle = apply_batch(stream.sparkSession, root, reports or {})
+    return messages.start_once(stream, CHANGE_COLUMNS, f"{root}/messages", checkpoint, handle, available_now, query_name)

@@ -150,3 +150,50 @@ def test_backlog_follows_changes_without_reading_the_whole_fact(spark, tmp_path)
         assert sorted(map(tuple, fact_stream.current_report(spark, root, "backlog").collect())) == sorted(map(tuple, expected))
     added, removed = fact_stream._difference(spark, root, 2)
     assert (sorted(r["shipment_id"] for r in added.collect()), [r["shipment_id"] for r in removed.collect()]) == ([50, 51], [50])
+
+
+def test_differing_copies_in_later_batches_have_no_effect(spark, tmp_path):
+    root, landing, ckpt = str(tmp_path / "fact"), str(tmp_path / "landing"), str(tmp_path / "ckpt")
+    feed = [
+        [_change(1, "update", 1, 10, status="Delayed")],
+        [_change(1, "update", 1, 50, received=5, status="Returned"), _change(2, "insert", 60, 5)],
+        [_change(1, "delete", 3, 50, received=90), _change(2, "insert", 61, 5, received=90)],
+    ]
+    snap, backlog = fixtures.shipments_df(spark), {"backlog": live_reports.in_transit_backlog()}
+    fact_stream.init_fact_table(snap, root, backlog)
+    for i, rows in enumerate(feed):
+        _land(spark, rows, schemas.SHIPMENT_CHANGES, f"{landing}/{i}")
+        _run(lambda: fact_stream.start_fact_stream(change_stream(spark, landing), root, ckpt, backlog))
+        _run(lambda: change_log.start_dedupe_stream(change_stream(spark, landing), f"{root}-log", f"{ckpt}-log"))
+    everything = spark.createDataFrame([r for rows in feed for r in rows], schemas.SHIPMENT_CHANGES)
+    assert _facts(fact_stream.current_fact(spark, root)) == _facts(changes.apply_changes(snap, everything))
+    log = change_log.deduped_changes(spark, f"{root}-log").orderBy("change_id").collect()
+    assert [(r["change_id"], r["shipment_id"], r["op"]) for r in log] == [(1, 1, "update"), (2, 60, "insert")]
+
+
+def test_fact_is_the_same_when_written_in_full_between_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fact_stream, "FULL_EVERY", 2)
+    root, snap = str(tmp_path / "fact"), fixtures.shipments_df(spark)
+    fact_stream.init_fact_table(snap, root)
+    feed = [[_change(10 * i + k, "update", k, 7 * i % 5, status=s) for k in (1, 2, 70 + i)]
+            for i, s in enumerate(["Delayed", "Returned", "In Transit", "Delivered", "Delayed"], 1)]
+    apply = fact_stream.apply_batch(spark, root, {})
+    for epoch, rows in enumerate(feed):
+        apply(spark.createDataFrame(rows, schemas.SHIPMENT_CHANGES), epoch)
+        so_far = spark.createDataFrame([r for rows in feed[: epoch + 1] for r in rows], schemas.SHIPMENT_CHANGES)
+        assert _facts(fact_stream.current_fact(spark, root)) == _facts(changes.apply_changes(snap, so_far))
+
+
+def test_late_changes_are_reported_per_hour(spark, tmp_path):
+    out, landing, ckpt = str(tmp_path / "out"), str(tmp_path / "landing"), str(tmp_path / "ckpt")
+    # The hour begins at 08:00, so its counts close at 10:00.
+    feed = [
+        [_change(1, "update", 1, 0, received=120), _change(2, "update", 2, 59, received=61), _change(5, "update", 5, 60)],
+        [_change(3, "update", 3, 59, received=62), _change(1, "update", 1, 0, received=500)],
+        [_change(4, "update", 4, 1, received=300), _change(4, "update", 4, 1, received=301)],
+    ]
+    for i, rows in enumerate(feed):
+        _land(spark, rows, schemas.SHIPMENT_CHANGES, f"{landing}/{i}")
+        _run(lambda: change_log.start_dedupe_stream(change_stream(spark, landing), out, ckpt))
+    got = [tuple(r) for r in change_log.late_change_alerts(spark, out).collect()]
+    assert got == [("scanner", T0, 2, 2, T0 + dt.timedelta(minutes=301))]
