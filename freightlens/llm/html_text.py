@@ -3,8 +3,10 @@
 A page is cut into blocks at block-level tags. The first pass decides what it
 can: blocks in menus, adverts and the like, or mostly of link text, are
 boilerplate; blocks of some length with as many stop words as prose has are
-text. Blocks that stay undecided, mostly short ones, take the label of the
-nearest decided block of their part of the page in the second pass. Where the
+text. On pages in another language than those whose stop words are known, long
+blocks with few links are text. Blocks that stay undecided, mostly short ones,
+take the label of the nearest decided block of their part of the page in the
+second pass. Where the
 name of an element only hints at a menu or the like, its own blocks decide.
 """
 
@@ -32,11 +34,16 @@ STOP_WORDS = frozenset(
     el los las y del se con por una para su al lo como más o pero sus""".split()
 )
 RAW = "script|style|noscript|template|textarea|svg|math|iframe|object|title"
+# What may stand in a tag after its name. A quote opens only behind an equals sign, so a stray one ends with the tag.
+QUOTED = r"""(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^<>])*+(?=>)"""
+# Each piece is read once: no part of it gives back what it took, and the search ends with the last tag that ends.
 PART = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b[^>]*>(?:.*?</(?P=raw)\s*>|.*\Z)"
-    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""",
+    rf"<!--.*?(?:-->|(?P<comment>\Z))|<(?P<raw>{RAW})\b(?:{QUOTED}|[^>]*+)>(?:.*?</(?P=raw)\s*+>|(?P<rest>.*\Z))"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/<>]*+)(?P<attributes>{QUOTED}|[^>]*+)>|<[!?/][^>]*+>",
     re.S | re.I,
 )
+UNFINISHED = re.compile(r"<[a-z/!?]", re.I)
+WIDE = re.compile("[\u2e80-\uffdc\U00020000-\U0003ffff]")  # letters of scripts that write a word in one to three of them
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup "
     "time tt u var wbr".split()
@@ -199,9 +206,9 @@ def blocks(html: str) -> list[Block]:
         if links:
             linked += len(text)
 
-    for m in PART.finditer(html):
+    for m in PART.finditer(html, 0, html.rfind(">") + 1):
         read(html[at : m.start()])
-        at = m.end()
+        at = len(html) if m["comment"] is not None or m["rest"] is not None else m.end()  # left open, it takes the rest
         tag = (m["tag"] or "").lower()
         if not tag:
             continue
@@ -220,11 +227,35 @@ def blocks(html: str) -> list[Block]:
             elements.end(tag)
         elif tag not in VOID:
             elements.start(tag, m["attributes"])
-    read(html[at:])
+    read(UNFINISHED.split(html[at:], maxsplit=1)[0])
     close()
     return found
 
 
+def _first_labels(page: list[Block]) -> list[bool | None]:
+    """Whether each block is text, None if that stays open."""
+    labels: list[bool | None] = []
+    long = []  # blocks that only their language leaves open
+    known = unknown = 0
+    for i, (text, links, *_) in enumerate(page):
+        words = text.lower().split()
+        length = len(text) + 2 * len(WIDE.findall(text))
+        labels.append(None)
+        if links > MAX_LINKS:
+            labels[i] = False
+        elif length >= MIN_LENGTH:
+            if sum(w in STOP_WORDS for w in words) >= MIN_STOP_WORDS * len(words):
+                labels[i] = True
+                known += length
+            else:
+                long.append(i)
+                unknown += length
+    if unknown > known:
+        for i in long:
+            labels[i] = True
+    return labels
+
+
 def main_text(html: str | None) -> str:
     """The main text's blocks in page order, joined by spaces; empty for null or if there is none.
 
@@ -234,15 +265,7 @@ def main_text(html: str | None) -> str:
     page = [b for b in blocks(html or "") if not b.beside]
     if any(b.part == "main" and b.links <= MAX_LINKS for b in page):
         page = [b for b in page if b.part == "main"]
-    labels: list[bool | None] = []
-    for text, links, *_ in page:
-        words = text.lower().split()
-        if links > MAX_LINKS:
-            labels.append(False)
-        elif len(text) >= MIN_LENGTH and sum(w in STOP_WORDS for w in words) >= MIN_STOP_WORDS * len(words):
-            labels.append(True)
-        else:
-            labels.append(None)
+    labels = _first_labels(page)
     everywhere = [i for i, label in enumerate(labels) if label is not None]
     in_article = [i for i in everywhere if page[i].part == "article"]
     in_doubt: dict[int, list[int]] = {}

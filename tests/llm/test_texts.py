@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 
@@ -61,6 +62,48 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+# Made-up prose in languages without stop words of their own in the list.
+FOREIGN = {
+    "Italian": ["Il mattino seguente partirono presto verso il porto, dove li attendeva una nave carica di legname e sale.",
+                "Nessuno parlava; soltanto il vento muoveva le vele e portava odore di pioggia dalla costa vicina."],
+    "Polish": ["Nazajutrz rano wyruszyli do portu, gdzie czekał już statek załadowany drewnem oraz workami soli kamiennej.",
+               "Nikt się nie odzywał; tylko wiatr poruszał żaglami i przynosił zapach deszczu znad pobliskiego wybrzeża."],
+    "Russian": ["На следующее утро они отправились в порт, где их уже ждал корабль, гружённый лесом и мешками соли.",
+                "Никто не говорил ни слова; только ветер шевелил паруса и приносил запах дождя с близкого берега."],
+    "Chinese": ["第二天清晨他们出发前往港口，一艘满载木材和盐的船已经在那里等候多时，船长站在甲板上。",
+                "没有人说话，只有风吹动船帆，从附近的海岸带来雨的气味，远处的灯塔慢慢熄灭。"],
+}
+
+
+@pytest.mark.parametrize("language", FOREIGN)
+@pytest.mark.parametrize("around", ["article", "div"])
+def test_articles_in_other_languages_beside_links(language, around):
+    first, second = FOREIGN[language]
+    menu = "<ul>" + "".join(f"<li><a href=/{i}>Link {i} {first[:20]}</a>" for i in range(5)) + "</ul>"
+    notice = "<div>We use cookies on this site to make it work, and to see how it is used by those who visit it.</div>"
+    page = f"{menu}<{around}><h1>{first[:9]}</h1><p>{first}<p>{second}<p><a href=x>{second[:30]}</a></{around}>{menu}"
+    assert html_text.main_text(page) == f"{first[:9]} {first} {second}"
+    assert f"{first} {second}" in html_text.main_text(page + notice)
+
+
+@pytest.mark.parametrize(
+    "page",
+    ["<a" * 100_000, "x <b y " * 30_000, "<script" * 50_000, '<a b=">" ' * 30_000, "<a b='" * 50_000, "<!--" * 50_000 + ">",
+     "<p>" * 30_000, "<li><div>" * 20_000, "<" * 200_000 + ">"],
+)
+def test_broken_markup_takes_no_time(page):
+    start = time.process_time()
+    html_text.main_text(page)
+    assert time.process_time() - start < 2
+
+
+def test_quotes_in_tags():
+    assert html_text.main_text(f"""<div class="x""><p title='a > b'>{PROSE}</p><p data-a="c>d" ">{PROSE}""") == f"{PROSE} {PROSE}"
+    assert html_text.main_text(f"<p>{PROSE}</p><!-- a > b") == PROSE
+    assert html_text.main_text(f"<p>{PROSE}</p><img src=x") == PROSE
+    assert html_text.main_text(f"<p>{PROSE} 3 < 4") == f"{PROSE} 3 < 4"
+
+
 def test_pages_as_a_column(spark):
     rows = documents(spark, [f"<p>{PROSE}</p>", None]).select(html_text.extract("text").alias("t")).collect()
     assert [r.t for r in rows] == [PROSE, ""]
