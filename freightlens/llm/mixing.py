@@ -149,8 +149,14 @@ def mix(
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` that the mix takes, repeated as often as it takes them, all columns as they were."""
-    row, copies = free_name(docs, "row_of_doc"), free_name(docs, "copies_of_doc")
+    """The rows of ``docs`` that the mix takes, repeated as often as it takes them, all columns as they were.
+
+    Rows come in the order of the schedule, and lie so in files written from
+    them: any stretch of the mix holds every source in nearly its share.
+    """
+    row, time, place = (free_name(docs, name) for name in ("row_of_doc", "time_of_doc", "place_of_doc"))
     numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "mixing")
-    plan = mix(numbered, row=row, **options).where("copies > 0").select(row, F.explode("slots").alias(copies))
-    return numbered.join(plan, row).drop(row, copies)
+    plan = mix(numbered, row=row, **options).where("copies > 0").select(row, F.explode("slots").alias(time))
+    # Rows of one slot, a block of their source, lie in shuffled order.
+    timed = numbered.join(stored(plan, "mixing"), row).withColumn(place, F.xxhash64(row))
+    return timed.repartitionByRange(time, place).sortWithinPartitions(time, place).drop(row, time, place)

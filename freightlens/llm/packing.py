@@ -6,9 +6,10 @@ candidate is a set of sequences, and a child takes whole well-filled sequences
 from one parent, drops the other parent's sequences that hold the same
 documents, and puts what those lose where it fits best, if need be in place of
 a shorter piece. The first candidate is the better of best-fit packing and of
-sequences built from pieces and pairs that fill them up. Pieces are dealt to
-shards at random; several islands evolve each shard apart, and after each
-epoch the best candidate of a shard migrates to all of its islands.
+sequences built from pieces and pairs that fill them up. A shard is a stretch of
+the input, so sequences keep the mixture and, by their numbers, the order of the
+documents; several islands evolve each shard apart, and after each epoch the
+best candidate of a shard migrates to all of its islands.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -38,8 +39,9 @@ END_ID = 0
 SHARD_PIECES = 4000
 ISLANDS = 2
 EPOCHS = 2
-GENERATIONS = 8
+PATIENCE = 8  # generations without a better candidate after which an epoch ends
 POPULATION = 6
+MOST_TASKS = 10_000
 CACHED_WORDS = 300_000
 
 # How the lower-casing word vocabulary splits a text: clitics, runs of letters, single digits, runs of other signs.
@@ -229,7 +231,7 @@ def fitness(bins: Bins, sizes: list[int]) -> tuple[int, int]:
     return -len(bins), sum(sum(sizes[i] for i in b) ** 2 for b in bins)
 
 
-def evolve(sizes: list[int], elite: list[int] | None, length: int, seed: int, generations: int = GENERATIONS) -> list[int]:
+def evolve(sizes: list[int], elite: list[int] | None, length: int, seed: int, patience: int = PATIENCE) -> list[int]:
     """The sequence number of each size in the best candidate found, starting from ``elite`` if given."""
     least, rng, everything = -(-sum(sizes) // length), random.Random(seed), range(len(sizes))
     if elite is None:
@@ -248,12 +250,13 @@ def evolve(sizes: list[int], elite: list[int] | None, length: int, seed: int, ge
         head = best_fit(kept, sizes, loose[: len(loose) // 2], length)
         population.append(best_fit(head, sizes, loose[len(loose) // 2 :], length))
     population.sort(key=lambda b: fitness(b, sizes), reverse=True)
-    for _ in range(generations):
-        if len(population[0]) <= least or len(population) < 2:
-            break
+    best, idle = fitness(population[0], sizes), 0
+    while idle < patience and len(population[0]) > least and len(population) > 1:
         giver, taker = rng.sample(population, 2)
         population[-1] = crossover(giver, taker, sizes, length, rng)
         population.sort(key=lambda b: fitness(b, sizes), reverse=True)
+        now = fitness(population[0], sizes)
+        best, idle = now, 0 if now[0] > best[0] else idle + 1
     number = [0] * len(sizes)
     for n, b in enumerate(population[0]):
         for i in b:
@@ -267,12 +270,19 @@ def pack(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
     Full pieces are sequences of their own. Offsets leave no gap. An empty
     table stays empty.
     """
-    # The stored row numbers tell apart pieces of repeated documents.
+    # The stored row numbers tell apart pieces of repeated documents. Their high bits number the stretches of the input.
     numbered = stored(pieces.withColumn("row", F.monotonically_increasing_id()), "packing")
-    shards = max(1, -(-numbered.where(F.col("length") < length).count() // SHARD_PIECES))
+    short = numbered.where(F.col("length") < length).select("row", "length", F.shiftright("row", 33).alias("stretch"))
+    count = short.count()
+    shards = max(1, -(-count // SHARD_PIECES))
+    earlier = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    starts = short.groupBy("stretch").agg(F.count("*").alias("n"), F.max(F.col("row") % 2**33).alias("last"))
+    starts = starts.select("stretch", "n", "last", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    # A piece's place among the short ones, as if the full ones were spread evenly.
+    place = F.col("before") + F.floor((F.col("row") % 2**33) * F.col("n") / (F.col("last") + 1))
     groups = (
-        numbered.where(F.col("length") < length)
-        .groupBy(F.pmod(F.xxhash64("row"), F.lit(shards)).alias("shard"))
+        short.join(starts, "stretch")
+        .groupBy(F.floor(place * shards / max(count, 1)).alias("shard"))
         .agg(F.array_sort(F.collect_list(F.struct("length", "row"))).alias("p"))
         .select("shard", F.col("p.length").alias("sizes"), F.col("p.row").alias("rows"), F.lit(None).cast("array<int>").alias("elite"))
     )
@@ -294,7 +304,7 @@ def pack(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
     for epoch in range(EPOCHS):
         # Each row is one island's work on one shard.
         spread = groups.drop("rows").withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))))
-        spread = spread.repartition("shard", "island")
+        spread = spread.repartition(min(shards * ISLANDS, MOST_TASKS), "shard", "island")
         elites = spread.mapInPandas(islands(epoch), "shard long, elite array<int>, bins int")
         best = elites.groupBy("shard").agg(F.min_by("elite", F.struct("bins", "elite")).alias("elite"))
         groups = stored(groups.drop("elite").join(best, "shard"), "packing")

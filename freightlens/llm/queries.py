@@ -70,7 +70,7 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of the sources by weight takes."""
     return mixing.mix(table(spark, folder, "documents")).select(
-        "doc_id", "size", "source_size", "target", "taken", "source", "copies"
+        "doc_id", "size", "source_size", "target", "taken", "source", "copies", "slots"
     )
 
 

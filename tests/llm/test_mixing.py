@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from freightlens.llm import mixing
 from tests.llm.helpers import documents, sentences
@@ -62,6 +63,19 @@ def test_every_stretch_of_the_schedule_holds_each_source_in_its_share(spark):
     assert abs(half[1] - 200) <= 12 and abs(half[2] - 100) <= 12 and abs(half[3] - 20) <= 12
 
 
+def test_mix_lies_in_the_order_of_the_schedule(spark, tmp_path):
+    # Made up for the test: a source with most documents comes first in the table.
+    sources = ["a"] * 1200 + ["b"] * 600 + ["c"] * 200
+    docs = documents(spark, ["one two three four"] * 2000, sources=sources).withColumn("time_of_doc", F.lit("mine"))
+    mixed = mixing.mixed(docs, block_words=40)
+    assert mixed.columns == docs.columns
+    rows = [r.source for r in mixed.collect()]
+    share = {s: n / len(rows) for s, n in Counter(rows).items()}
+    for start in range(0, len(rows) - 499, 500):
+        stretch = Counter(rows[start : start + 500])
+        assert all(abs(stretch[s] - 500 * share[s]) <= 60 for s in share), (start, stretch)
+
+
 def test_no_documents_and_no_words(spark):
     assert mixing.mix(documents(spark, ["a"]).limit(0)).count() == 0
     assert [r.taken for r in mixing.mix(documents(spark, ["", None, " "])).collect()] == [0, 0, 0]
