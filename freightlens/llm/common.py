@@ -12,15 +12,15 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written once under the shared folder and read back.
+def stored(df: DataFrame, job: str, *by: str) -> DataFrame:
+    """``df`` written once under the shared folder, in folders for the values of ``by`` if given, and read back.
 
     Later steps then read files that every executor reaches, so losing an
     executor repeats a read, not the work behind it.
     """
     spark = df.sparkSession
     path = run_dir(spark, job)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").partitionBy(*by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -4,12 +4,17 @@ The first pass reads every text's digest and notes which filter slots two or
 more rows hit. In the second pass a row whose slots are not all noted cannot
 have a copy and goes straight through; only the others are shuffled and
 grouped by digest.
+
+A filter has room for a bounded number of rows. A larger table is worked
+through range by range of the digest, each with a filter of its own, so that no
+filter fills up.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -19,7 +24,7 @@ from pyspark.sql import functions as F
 from freightlens.llm.common import free_name, stored
 
 SLOTS_PER_ROW = 16
-MAX_FILTER_BITS = 2**31  # 256 MB; beyond it more rows are shuffled, with the same result
+MAX_FILTER_BITS = 2**31  # 256 MB, for 134 million rows
 BUCKET_BITS = 32_768  # of one value of bitmap_construct_agg
 
 
@@ -34,6 +39,25 @@ def _slots(digest: Column, bits: int) -> list[Column]:
     return [F.conv(F.substring(digest, at, 12), 16, 10).cast("long") % bits for at in (1, 13)]
 
 
+def _range_of(digest: Column, ranges: int) -> Column:
+    """The range that a digest lies in, from hex digits that the slots leave out."""
+    return (F.conv(F.substring(digest, 25, 12), 16, 10).cast("long") % ranges).cast("int")
+
+
+def by_range(df: DataFrame, digest: str, rows: int) -> list[DataFrame]:
+    """``df`` cut by its column ``digest`` into parts of about as many of ``rows`` as a filter has room for.
+
+    A table that fits one filter is one part and stays where it is. A larger
+    one is written once, in a folder for each part.
+    """
+    ranges = -(-rows * SLOTS_PER_ROW // MAX_FILTER_BITS)
+    if ranges <= 1:
+        return [df]
+    name = free_name(df, "digest_range")
+    cut = stored(df.withColumn(name, _range_of(F.col(digest), ranges)), "exact_dedup", name)
+    return [cut.where(F.col(name) == n).drop(name) for n in range(ranges)]
+
+
 def possibly_repeated(digests: DataFrame, max_bits: int = MAX_FILTER_BITS) -> Column:
     """A condition on ``digest`` that holds for every repeated digest and few others.
 
@@ -74,6 +98,12 @@ def exact_groups(docs: DataFrame) -> DataFrame:
         docs.select("doc_id", text_digest(F.col("text")).alias("digest"), F.monotonically_increasing_id().alias("row")),
         "exact_dedup",
     )
+    parts = by_range(digests, "digest", digests.count())
+    return reduce(DataFrame.unionByName, [_groups(part) for part in parts]).withColumnRenamed("digest", "text_sha256")
+
+
+def _groups(digests: DataFrame) -> DataFrame:
+    """``exact_groups`` of rows (doc_id, digest, row) that one filter has room for."""
     repeated = possibly_repeated(digests)
     single = digests.where(~repeated).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "digest"
@@ -89,7 +119,7 @@ def exact_groups(docs: DataFrame) -> DataFrame:
         (F.col("row") == F.col("keeper.row")).alias("kept"),
         "digest",
     )
-    return single.unionByName(several).withColumnRenamed("digest", "text_sha256")
+    return single.unionByName(several)
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
@@ -99,12 +129,15 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     grouped by digest, reduced to the row with the largest doc_id before the
     shuffle already, so a text with very many copies stays small.
     """
-    name = free_name(docs, "digest_of_text")
-    digest = text_digest(F.col("text"))
-    repeated = possibly_repeated(stored(docs.select(digest.alias("digest")), "exact_dedup"))
-    marked = docs.select(F.struct("*").alias("doc"), digest.alias("digest")).withColumn(name, repeated)
-    single = marked.where(~F.col(name)).select("doc.*")
-    several = marked.where(name).groupBy("digest").agg(
-        F.max_by("doc", F.struct(F.col("doc.doc_id").isNotNull(), "doc.doc_id")).alias("doc")
-    )
-    return single.unionByName(several.select("doc.*"))
+    name, mark = free_name(docs, "digest_of_text"), free_name(docs, "is_repeated")
+    slim = stored(docs.select(text_digest(F.col("text")).alias("digest")), "exact_dedup")
+    rows = slim.count()
+    kept = []
+    for part, digests in zip(by_range(docs.withColumn(name, text_digest(F.col("text"))), name, rows), by_range(slim, "digest", rows)):
+        marked = part.select(F.struct(*docs.columns).alias("doc"), F.col(name).alias("digest"))
+        marked = marked.withColumn(mark, possibly_repeated(digests))
+        several = marked.where(mark).groupBy("digest").agg(
+            F.max_by("doc", F.struct(F.col("doc.doc_id").isNotNull(), "doc.doc_id")).alias("doc")
+        )
+        kept += [marked.where(~F.col(mark)).select("doc.*"), several.select("doc.*")]
+    return reduce(DataFrame.unionByName, kept)

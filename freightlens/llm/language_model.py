@@ -31,7 +31,8 @@ FREQUENT_WORDS = 50_000  # whose counts every task holds
 FITTING_ROUNDS = 2
 WORDS_AT_ONCE = 20_000
 COUNTED_AT_ONCE = 400_000  # distinct words that a task counts before it passes them on
-STRETCH = 120  # bytes; longer words are spelled in stretches, which no piece crosses
+STRETCH = 120  # bytes of a word that are looked at together; longer words are scored place by place, or fitted in stretches
+PLACES_AT_ONCE = 50_000
 TABLE_BITS = 19
 START = b"\x00"  # stands for the mark at the start of a word
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -43,6 +44,7 @@ class Pieces:
 
     def __init__(self, pieces: list[bytes]):
         # Starts of pieces are known too, so that a stretch no piece goes on from is given up.
+        self.longest = max(map(len, pieces))
         numbers = {p[:n]: -1 for p in pieces for n in range(1, len(p))} | {p: i for i, p in enumerate(pieces)}
         self.numbers = np.array(list(numbers.values()), np.int64)
         self.keys = np.array([self._hash(p) for p in numbers], np.uint64)
@@ -116,9 +118,57 @@ def _arcs(words: list[bytes], pieces: Pieces) -> Iterator[tuple[np.ndarray, int,
             yield np.array([i for i, _ in part]), size, arcs
 
 
+def _long_marginal(word: bytes, pieces: Pieces, weights: np.ndarray) -> float:
+    """Natural log of one word's probability over all segmentations, however long it is.
+
+    Only the places that a piece can still reach are held: as many as the
+    longest piece has bytes. Their probabilities are scaled up as they shrink.
+    """
+    word = START + word
+    ahead, scale, chance = [0.0] * (pieces.longest + 1), 0.0, np.exp(weights)
+    ahead[0] = 1.0
+    for at in range(0, len(word), PLACES_AT_ONCE):
+        letters = np.frombuffer(word, np.uint8, min(len(word) - at, PLACES_AT_ONCE + pieces.longest), at).astype(np.uint64)
+        rows = np.arange(min(len(word) - at, PLACES_AT_ONCE))
+        count, key, found = len(rows), np.zeros(len(rows), np.uint64), []
+        for length in range(1, pieces.longest + 1):
+            fit = rows + length <= len(letters)
+            rows, key = rows[fit], key[fit]
+            key = key * np.uint64(1_000_003) + letters[rows + length - 1] + np.uint64(1)
+            entry = pieces.find(key)
+            rows, key, entry = rows[entry >= 0], key[entry >= 0], entry[entry >= 0]
+            piece = pieces.numbers[entry]
+            found.append((rows[piece >= 0], np.full((piece >= 0).sum(), length), chance[piece[piece >= 0]]))
+        starts, lengths, chances = (np.concatenate(column) for column in zip(*found))
+        order = np.argsort(starts, kind="stable")
+        edges = np.searchsorted(starts[order], np.arange(count + 1)).tolist()
+        lengths, chances = lengths[order].tolist(), chances[order].tolist()
+        for start, end in zip(edges, edges[1:]):
+            here = ahead[0]
+            if here < 1e-50:
+                ahead = [a / here for a in ahead]
+                scale, here = scale + np.log(here), 1.0
+            for i in range(start, end):
+                ahead[lengths[i]] += here * chances[i]
+            ahead = [*ahead[1:], 0.0]
+    return float(np.log(ahead[0]) + scale)
+
+
 def log_marginals(words: list[bytes], pieces: Pieces, weights: np.ndarray, usage: np.ndarray | None = None) -> np.ndarray:
-    """Natural log of each word's probability over all segmentations; adds the pieces' expected numbers to ``usage``."""
+    """Natural log of each word's probability over all segmentations.
+
+    Adds the pieces' expected numbers to ``usage``, if given. For that alone,
+    words over STRETCH bytes are spelled in stretches that no piece crosses.
+    """
     out = np.zeros(len(words))
+    if usage is None:
+        long = [i for i, word in enumerate(words) if len(word) >= STRETCH]
+        for i in long:
+            out[i] = _long_marginal(words[i], pieces, weights)
+        if long:
+            short = np.setdiff1d(np.arange(len(words)), long)
+            out[short] = log_marginals([words[i] for i in short], pieces, weights)
+            return out
     for places, size, arcs in _arcs(words, pieces):
         forward = np.full((size + 1, len(places)), -np.inf)
         forward[0] = 0

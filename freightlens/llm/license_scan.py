@@ -31,10 +31,28 @@ NOTICES = {
     "licensed under cc by nc": "cc-by-nc",
     "dedicated to the public domain": "public-domain",
     "all rights reserved": "all-rights-reserved",
+    "bsd 2 clause": "bsd-2-clause",
+    "bsd 3 clause": "bsd-3-clause",
+    "boost software license": "bsl",
+    "european union public": "eupl",
+    "sil open font license": "ofl",
+    # Opening words of licence texts that need not name themselves.
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "redistribution and use in source and binary forms": "bsd",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "altered source versions must be plainly marked as such": "zlib",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu": "gpl",
 }
 TAG = "spdx license identifier"
 EXPRESSION = re.compile(r"spdx-license-identifier:[ \t]*([^\n\r]*)", re.I)
 TOKEN = re.compile(r"[()]|[A-Za-z0-9][\w.+-]*")
+# First parts of licence identifiers. Behind an operator, other words are prose.
+FAMILIES = frozenset(
+    """0bsd afl agpl apache apsl artistic blueoak bsd bsl cc cc0 cddl cecill cpl documentref ecl epl eupl gfdl gpl ijg intel ipl
+    isc lgpl libpng licenseref lppl mit mpl ms mulanpsl ncsa npl odbl odc ofl openssl osl postgresql psf python qpl ruby
+    sleepycat unicode unlicense upl vim w3c wtfpl x11 zlib zpl""".split()
+)
 BINDING = {"or": 1, "and": 2, "with": 3}
 
 # Lower-cases A-Z and blanks all other ASCII characters but digits and a-z.
@@ -52,6 +70,13 @@ def restriction(licence: str) -> float:
     return 0.7
 
 
+def _is_identifier(name: str, operator: str) -> bool:
+    """Whether a word behind an operator names a licence, or behind WITH an exception; unknown ones end with a version."""
+    if operator == "with":
+        return "exception" in name
+    return re.split("[-.+]", name)[0] in FAMILIES or re.search(r"-\d", name) is not None
+
+
 def parse(expression: str) -> list[str] | None:
     """Postfix order of the licence expression at the start of a text; None if there is none.
 
@@ -63,6 +88,8 @@ def parse(expression: str) -> list[str] | None:
     want = True  # an identifier or an opening bracket comes next
     for token in TOKEN.findall(expression):
         name = token.lower()
+        if want and output and token not in "()" and not _is_identifier(name, stack[-1] if stack else ""):
+            break
         if want and token == "(":
             stack.append(name)
         elif want and token != ")" and name not in BINDING:

@@ -22,7 +22,8 @@ from freightlens.llm.common import free_name, stored
 LOWEST, HIGHEST = -(1 << 63), (1 << 63) - 1
 TOLERANCE = 0.001  # of a shard's bytes
 CANDIDATES = 63  # for each boundary and count
-STRETCH_BYTES = 64 << 20  # that one task sorts at a time
+STRETCH_BYTES = 64 << 20  # that one task sorts at a time, at most
+STRETCHES = 8  # of each shard, at least
 LENGTH_BYTES = 8  # stored with each record
 TIE_BITS = 24
 
@@ -132,7 +133,7 @@ def sharded(docs: DataFrame, shards: int, size: Column | None = None, tolerance:
     starts = [LOWEST, *splitters(slim, shards, tolerance)]
     # Each shard is sorted in stretches that one task holds, of equal width and so of about equal size.
     total = slim.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    parts = 1 + total // shards // STRETCH_BYTES
+    parts = max(STRETCHES, 1 + total // shards // STRETCH_BYTES)
     ends = [*starts[1:], HIGHEST]
     cuts = [a + (b - a) * k // parts for a, b in zip(starts, ends) for k in range(parts)]
     at = _stretch_of(cuts[1:], F.col(place))

@@ -71,12 +71,13 @@ def _rotation(blocks: DataFrame, width: int) -> np.ndarray:
             for v in rows["vectors"]:
                 x = np.frombuffer(v, np.int64).reshape(-1, width).astype(float)
                 total += x.T @ x
-        yield pd.DataFrame({"g": [total.tobytes()]})
+        yield pd.DataFrame({"cell": np.arange(width * width), "value": total.ravel()})
 
-    total = np.zeros((width, width))
-    for row in blocks.select("vectors").mapInPandas(gram, "g binary").collect():
-        total += np.frombuffer(row.g).reshape(width, width)
-    return np.linalg.svd(total)[0]
+    total = np.zeros(width * width)
+    sums = blocks.select("vectors").mapInPandas(gram, "cell int, value double").groupBy("cell").agg(F.sum("value"))
+    for cell, value in sums.collect():
+        total[cell] = value
+    return np.linalg.svd(total.reshape(width, width))[0]
 
 
 def best_of_block(q: np.ndarray, q_rows: np.ndarray, floor: np.ndarray, x: np.ndarray, x_ids: np.ndarray, x_rows: np.ndarray,
@@ -128,24 +129,30 @@ def _with_floors(pairs: DataFrame, rotation: np.ndarray, k: int) -> DataFrame:
                 # A query needs vectors of length floor / own length at least; of any length if its floor is not positive.
                 needed = np.where(floor > 0, floor / np.maximum(lengths, 1e-9), 0.0)
                 shortest.append(float(needed.min()) * (1 - 1e-9))
-            yield batch[["q_ids", "q_rows", "q_vectors"]].assign(floor=floors, shortest=shortest)
+            yield batch[["q_block", "q_ids", "q_rows", "q_vectors"]].assign(floor=floors, shortest=shortest)
 
-    return pairs.mapInPandas(search, "q_ids binary, q_rows binary, q_vectors binary, floor binary, shortest double")
+    return pairs.mapInPandas(search, "q_block long, q_ids binary, q_rows binary, q_vectors binary, floor binary, shortest double")
 
 
 def _best(pairs: DataFrame, rotation: np.ndarray, k: int) -> DataFrame:
-    """The best vectors for each query in each pair of blocks."""
+    """The best vectors for each query in each pair of blocks.
+
+    Scores found in one block of a task are the least to reach in its next ones.
+    """
     width = len(rotation)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        floors: dict[int, np.ndarray] = {}
         for batch in batches:
             for r in batch.itertuples():
                 q, q_ids, q_rows, x, x_ids, x_rows = _arrays(r, width)
-                out = [
-                    pd.DataFrame({"q_row": q_rows[i], "query_id": q_ids[i], "vec_id": x_ids[places], "score": scores})
-                    for i, places, scores in best_of_block(q, q_rows, np.frombuffer(r.floor), x, x_ids, x_rows, rotation, k)
-                    if len(places)
-                ]
+                floor = floors.setdefault(r.q_block, np.frombuffer(r.floor).copy())
+                out = []
+                for i, places, scores in best_of_block(q, q_rows, floor.copy(), x, x_ids, x_rows, rotation, k):
+                    if len(places):
+                        out.append(pd.DataFrame({"q_row": q_rows[i], "query_id": q_ids[i], "vec_id": x_ids[places], "score": scores}))
+                    if len(places) == k:
+                        floor[i] = max(floor[i], scores[-1])
                 if out:
                     yield pd.concat(out, ignore_index=True)
 
@@ -169,11 +176,13 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     numbers = blocks.select("block").withColumn("n", F.row_number().over(Window.orderBy("block")))
     blocks = stored(blocks.join(numbers, "block").drop("block"), "vectors")
     queries = _blocks(rows.where("query").select("id", "row", "v"), width, QUERY_ROWS)
-    queries = queries.select(*(F.col(c).alias(f"q_{c}") for c in ("ids", "rows", "vectors")))
+    queries = queries.select(*(F.col(c).alias(f"q_{c}") for c in ("block", "ids", "rows", "vectors")))
     rotation = _rotation(blocks, width)
     queries = stored(_with_floors(queries.withColumn("n", F.lit(1)).join(blocks, "n"), rotation, k), "vectors")
-    # Each query block meets each block of vectors long enough for one of its queries.
-    pairs = queries.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(max(1, blocks.count()))))).join(blocks, "n")
-    found = _best(pairs.where("longest >= shortest"), rotation, k)
+    # Which blocks of vectors are long enough for one of a block's queries is settled by numbers alone.
+    every = F.explode(F.sequence(F.lit(1), F.lit(max(1, blocks.count()))))
+    pairs = queries.select("q_block", "shortest", every.alias("n")).join(blocks.select("n", "longest"), "n")
+    pairs = stored(pairs.where("longest >= shortest").select("q_block", "n"), "vectors")
+    found = _best(pairs.join(queries, "q_block").join(blocks, "n"), rotation, k)
     rank = F.row_number().over(Window.partitionBy("q_row").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

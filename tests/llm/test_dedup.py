@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from freightlens.llm import components, exact_dedup, simhash
 from tests.llm.helpers import documents, sentences
@@ -118,3 +119,16 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(1000, 1001), (5, 5), (None, 7)], "a long, b long")
     found = {r.node: r.root for r in components.components(links).collect()}
     assert found == {**{i: 0 for i in range(301)}, 1000: 1000, 1001: 1000}
+
+
+def test_tables_beyond_one_filter_are_worked_through_in_ranges(spark, monkeypatch):
+    texts = [f"text {i % 700}" for i in range(1000)] + [None, ""]
+    docs = documents(spark, texts).withColumn("digest_range", F.lit("mine"))
+    whole = sorted(map(tuple, exact_dedup.exact_groups(docs).collect()))
+    kept = sorted(map(tuple, exact_dedup.drop_exact_copies(docs).collect()), key=str)
+    monkeypatch.setattr(exact_dedup, "MAX_FILTER_BITS", 4000)
+    assert len(exact_dedup.by_range(docs, "text", 1002)) == 5
+    assert sorted(map(tuple, exact_dedup.exact_groups(docs).collect())) == whole
+    again = exact_dedup.drop_exact_copies(docs)
+    assert again.columns == docs.columns
+    assert sorted(map(tuple, again.collect()), key=str) == kept and len(kept) == 701

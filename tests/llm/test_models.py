@@ -31,6 +31,24 @@ def test_lattice_sums_over_all_segmentations():
     assert np.isfinite(language_model.log_marginals([b"x" * 100_000], pieces, weights)).all()
 
 
+def test_long_words_are_summed_over_all_segmentations(monkeypatch):
+    rng = np.random.default_rng(4)
+    names = [bytes([b]) for b in range(256)] + [b"ab", b"ba", b"aab", b"\x00a", b"abab", b"b" * 9]
+    weights = np.log(rng.dirichlet(np.ones(len(names))))
+    of = dict(zip(names, weights))
+    words = [bytes(rng.choice(list(b"ab"), size)) for size in (119, 120, 121, 500, 1000)] + [b"b" * 300, b"", b"a"]
+
+    def plain(word: bytes) -> float:
+        known = [0.0]
+        for end in range(1, len(word) + 1):
+            known.append(np.logaddexp.reduce([known[at] + of[word[at:end]] for at in range(max(0, end - 9), end) if word[at:end] in of]))
+        return known[-1]
+
+    monkeypatch.setattr(language_model, "PLACES_AT_ONCE", 64)
+    found = language_model.log_marginals(words, language_model.Pieces(names), weights)
+    assert found == pytest.approx([plain(b"\x00" + w) for w in words])
+
+
 def test_scores_add_up(spark):
     texts = sentences(300, 30, vocabulary=4000) + [None, "", "W1 w1\tw1", "new-word", "é" * 5000]
     docs = documents(spark, texts + [texts[0]], [*range(len(texts)), 0])

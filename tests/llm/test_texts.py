@@ -143,6 +143,8 @@ def test_base_places_match_brute_force(spark):
         ("GPL-2.0 WITH Classpath-exception-2.0", ["gpl-2.0", "classpath-exception-2.0", "with"], 0.5),
         ("Apache-2.0. This file is", ["apache-2.0"], 0.1),
         ("(MIT AND", ["mit"], 0.1),
+        ("MIT and was written by us", ["mit"], 0.1),
+        ("MIT OR LicenseRef-ours with care", ["mit", "licenseref-ours", "or"], 0.1),
     ],
 )
 def test_licence_expressions(expression, postfix, limit):
@@ -150,6 +152,21 @@ def test_licence_expressions(expression, postfix, limit):
     assert license_scan.evaluate(postfix)[1] == pytest.approx(limit)
 
 
+@pytest.mark.parametrize(
+    ("text", "labels"),
+    [
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software", "mit"),
+        ("* Redistribution and use in source and binary forms, with or without modification", "bsd"),
+        ("BSD 3-Clause License", "bsd-3-clause"),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or", "isc"),
+        ("SPDX-License-Identifier: MIT and was written by us", "mit"),
+        ("We took the bus and the licence plate was free of charge.", ""),
+    ],
+)
+def test_notices_of_real_files(text, labels):
+    assert license_scan.scan(text, license_scan.automaton())[5] == labels
+
+
 def test_tag_without_expression():
     assert license_scan.parse("") is None and license_scan.parse("OR MIT") is None
     found = license_scan.scan("x SPDX-License-Identifier: \n SPDX-License-Identifier: MIT", license_scan.automaton())
