@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightlens.operators import carrier_load, changes, derive, models, sketches, validate
+from freightlens.operators import carrier_load, changes, derive, inactivity, models, repair, review, sketches, validate
 from freightlens.plans import batch, dashboard, detail, published, reports
 from freightlens.session import ensure_checkpoint_dir, run_dir
 from freightlens.sources import carrier_csv, files
@@ -427,3 +427,27 @@ def site_delay_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_delay_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_delay_exposure(_extract(spark, folder))
+
+
+def customer_inactivity_risk(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    return inactivity.inactivity_risk(star.customers, star.shipments)
+
+
+# --- Shipments and values to review -------------------------------------------------
+
+def double_booked_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    return review.double_bookings(read_table(spark, folder, "shipments"))
+
+
+def reopened_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    return review.reopened_shipments(read_table(spark, folder, "shipments"), _changes(spark, folder))
+
+
+def repair_star_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the star tables with repaired categories; returns the values that were not proper."""
+    out, star = run_dir(spark, "repair_star_categories"), _star(spark, folder)
+    fixed = repair.repaired(star)
+    for table in repair.CATEGORIES:
+        getattr(fixed, table).write.parquet(f"{out}/{table}")
+    return repair.misspelt_values(star)

@@ -18,6 +18,8 @@ OPEN_STATUSES = ("In Transit", "Cancelled")
 RECORDED_FINAL_STATUSES = ("Cancelled", "Returned", "Delayed")
 # Customer segments allowed by the schema.
 SEGMENTS = ("Retail", "E-commerce", "Wholesale", "Enterprise")
+# Regions of sites and customers.
+REGIONS = ("North", "South", "East", "West", "Central")
 # Display order of the status distribution chart.
 STATUS_DISPLAY_ORDER = ("Delivered", "Delayed", "In Transit", "Returned", "Cancelled")
 # Declared text lengths (characters) of the dimension columns.
