@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightlens.operators import carrier_load, changes, derive, inactivity, models, repair, review, sketches, validate
-from freightlens.plans import batch, dashboard, detail, published, reports
+from freightlens.operators import backlog, carrier_load, changes, derive, inactivity, models, repair, review, sketches, validate
+from freightlens.plans import all_feeds, batch, dashboard, detail, published, reports
 from freightlens.session import ensure_checkpoint_dir, run_dir
 from freightlens.sources import carrier_csv, files
 from freightlens.sources.tables import Star, read_star, read_table
@@ -218,6 +218,14 @@ def build_fact_from_bookings(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def build_fact_from_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the validated fact of all feeds, its quarantine and its extract; returns the accepted rows."""
+    return all_feeds.build_fact(
+        spark, _star(spark, folder), _bookings(spark, folder), _lines(spark, folder), _changes(spark, folder),
+        run_dir(spark, "build_fact_from_all_feeds"),
+    )
+
+
 # --- Carrier files and data quality --------------------------------------------
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -451,3 +459,7 @@ def repair_star_categories(spark: SparkSession, folder: str) -> DataFrame:
     for table in repair.CATEGORIES:
         getattr(fixed, table).write.parquet(f"{out}/{table}")
     return repair.misspelt_values(star)
+
+
+def delays_by_site_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return backlog.delays_by_site_backlog(read_table(spark, folder, "shipments"), _changes(spark, folder))

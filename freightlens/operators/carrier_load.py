@@ -37,10 +37,8 @@ def tag_lines(lines: DataFrame, star: Star) -> DataFrame:
     The fact gives only its ids that occur in the lines: it is filtered where
     it lies while the lines are few.
     """
-    admitted = [
-        validate.tag_dimension(getattr(star, t), t).filter(F.size(validate.RULES) == 0) for t in ("warehouses", "customers")
-    ]
-    tagged = validate.tag_shipments(lines, *admitted)
+    dimensions = [validate.admitted(getattr(star, table), table) for table in ("warehouses", "customers")]
+    tagged = validate.tag_shipments(lines, *dimensions)
     taken = star.shipments.select("shipment_id").join(lines.select("shipment_id"), "shipment_id", "left_semi").distinct()
     reason = F.when(F.col("taken"), F.array(F.lit(ID_TAKEN))).otherwise(F.array().cast("array<string>"))
     return (

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from freightlens import schemas
-from freightlens.operators import inactivity, repair, review
+from freightlens.operators import backlog, inactivity, repair, review
 from freightlens.sources.tables import read_star
 from tests import fixtures
 from tests.test_changes import T0, _change
@@ -82,3 +82,17 @@ def test_inactivity_without_earlier_shipments(spark):
     assert inactivity.inactivity_risk(star.customers, star.shipments, "2020-01-01").collect() == []
     got = inactivity.inactivity_risk(star.customers, star.shipments, "2025-12-31").collect()
     assert [tuple(r) for r in got] == [(1, 0.5)]
+
+
+def test_backlog_at_departure(spark):
+    # Shipment 6 is in transit from site 3 before all changes; the others set out from site 1.
+    feed = [
+        _change(1, "insert", 50, 0, status="In Transit"), _change(2, "insert", 51, 0, status="In Transit"),
+        _change(3, "update", 50, 30, status="Delivered"), _change(4, "insert", 52, 30, status="In Transit"),
+        _change(5, "update", 51, 90, status="Delayed"), _change(6, "delete", 52, 95), _change(7, "insert", 53, 200, status="Delivered"),
+        _change(8, "update", 99, 1, status="In Transit"), _change(9, "update", 99, 1, status="Delivered"),
+    ]
+    changes = spark.createDataFrame(feed, schemas.SHIPMENT_CHANGES)
+    got = {r["shipment_id"]: (r["outcome"], r["backlog"]) for r in backlog.departures(fixtures.shipments_df(spark), changes).collect()}
+    assert got == {50: ("Delivered", 2), 51: ("Delayed", 2), 52: (None, 2), 53: ("Delivered", 0)}
+    assert [tuple(r) for r in backlog.delays_by_site_backlog(fixtures.shipments_df(spark), changes).collect()] == [(1, 2, 1, 1.0, 2.0)]
