@@ -203,7 +203,7 @@ def apply_to_latest(spark: SparkSession, root: str, snapshot: DataFrame, changes
         current = read_version(spark, root, latest)
         applied = spark.read.schema("change_id long").parquet(*(_applied_path(root, v) for v in range(1, version)))
         fresh = changes.join(applied, "change_id", "left_anti")
-    fresh.select("change_id").distinct().write.mode("overwrite").parquet(_applied_path(root, version))
+    fresh.select("change_id").write.mode("overwrite").parquet(_applied_path(root, version))
     write_version(merge_changes(current, fresh), root, version)
     return version
 
