@@ -301,22 +301,19 @@ def stored_value_audit(shipments: DataFrame, as_of: str | dt.date = "2026-03-31"
     )
 
 
-def status_history(changes: DataFrame) -> DataFrame:
-    """Validity interval of every distinct change per shipment, in event-time order.
+def with_next_change(found: DataFrame) -> DataFrame:
+    """Adds ``next_at``, when the shipment's next change follows, and ``is_last`` to each change.
 
-    A change is valid from its ``changed_at`` until the next change of the same
-    shipment (ordered by changed_at, then change_id); the last change of a
-    shipment is current unless it is a delete.
+    Changes of a shipment are ordered by changed_at, then change_id.
 
     A long history is cut by the hour of ``changed_at``, a value in the data, so
     it spreads over many tasks. The next change is found by a window within each
     hour of a shipment; the last change of an hour takes the first change of
     the shipment's next hour, from one row per shipment and hour.
     """
-    d = first_arrivals(changes, ("shipment_id", "changed_at", "op", "delivery_status"))
-    hourly = d.withColumn("hour", F.floor(F.unix_micros("changed_at") / F.lit(3_600_000_000)))
+    hourly = found.withColumn("hour", F.floor(F.unix_micros("changed_at") / F.lit(3_600_000_000)))
     run = Window.partitionBy("shipment_id", "hour").orderBy("changed_at", "change_id")
-    within = hourly.withColumn("next_at", F.lead("changed_at").over(run)).withColumn(
+    within = hourly.withColumn("within_at", F.lead("changed_at").over(run)).withColumn(
         "run_end", F.lead("change_id").over(run).isNull()
     )
     following = F.lead("first_at").over(Window.partitionBy("shipment_id").orderBy("hour"))
@@ -326,13 +323,24 @@ def status_history(changes: DataFrame) -> DataFrame:
         .select(F.col("shipment_id").alias("id"), F.col("hour").alias("start_hour"), following.alias("following_at"))
     )
     same = F.col("shipment_id").eqNullSafe(F.col("id")) & F.col("hour").eqNullSafe(F.col("start_hour"))
-    stitched = within.join(starts, same, "left")
-    nxt = F.when(F.col("run_end"), F.col("following_at")).otherwise(F.col("next_at"))
-    is_last = F.col("run_end") & F.col("following_at").isNull()
-    return stitched.select(
+    return within.join(starts, same, "left").select(
+        *found.columns,
+        F.when(F.col("run_end"), F.col("following_at")).otherwise(F.col("within_at")).alias("next_at"),
+        (F.col("run_end") & F.col("following_at").isNull()).alias("is_last"),
+    )
+
+
+def status_history(changes: DataFrame) -> DataFrame:
+    """Validity interval of every distinct change per shipment, in event-time order.
+
+    A change is valid from its ``changed_at`` until the next change of the same
+    shipment; the last change of a shipment is current unless it is a delete.
+    """
+    found = first_arrivals(changes, ("shipment_id", "changed_at", "op", "delivery_status"))
+    return with_next_change(found).select(
         "shipment_id", "change_id", "op",
         F.when(F.col("op") != "delete", F.col("delivery_status")).alias("delivery_status"),
         F.col("changed_at").alias("valid_from"),
-        nxt.alias("valid_to"),
-        (is_last & (F.col("op") != "delete")).alias("is_current"),
+        F.col("next_at").alias("valid_to"),
+        (F.col("is_last") & (F.col("op") != "delete")).alias("is_current"),
     )
