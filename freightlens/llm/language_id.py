@@ -14,10 +14,11 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLE_ROWS = 20_000  # labelled rows that a model learns from, at most
+STRIPES = 64
 BUCKETS = 1 << 16
 AT_ONCE = 1 << 20  # characters looked up together
 AMBIGUOUS = 0.7  # scores below leave the language open
@@ -64,13 +65,18 @@ class LanguageModel:
 
 
 def learn(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """A model from ``docs`` (doc_id, text, lang); at most ``sample_rows`` rows, picked by a hash of the id.
+    """A model from ``docs`` (doc_id, text, lang); at most ``sample_rows`` documents, picked by a hash of the id.
 
-    Rows without text or language are left out. Without any, every text is
-    undetermined.
+    All languages take turns, so a rare one is learned however many rows the
+    others have. Rows without text or language are left out. Without any, every
+    text is undetermined.
     """
     sample = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "lang")
-    picked = sample.distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "lang").limit(sample_rows).select("doc_id").distinct()
+    hashed = sample.distinct().withColumn("hash", F.xxhash64("doc_id"))
+    # Turns are counted in stripes of a language, so that a frequent one is spread over tasks.
+    stripe = Window.partitionBy("lang", F.pmod("hash", F.lit(STRIPES))).orderBy("hash", "doc_id")
+    turns = hashed.withColumn("turn", F.row_number().over(stripe)).where(F.col("turn") <= sample_rows)
+    picked = turns.orderBy("turn", "hash", "doc_id", "lang").limit(sample_rows).select("doc_id").distinct()
     sample = docs.where("text IS NOT NULL AND lang IS NOT NULL").join(F.broadcast(picked), "doc_id", "left_semi")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

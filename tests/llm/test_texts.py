@@ -189,6 +189,15 @@ def test_languages_of_held_out_texts(spark):
     assert language_id.identify("abc", language_id.learn(docs.limit(0))) == ("und", 0.0)
 
 
+def test_rare_languages_are_learned_from_a_small_sample(spark):
+    # Made up for the test: one language has nearly all rows, two have five each, one document has two languages.
+    rows = [(i, "bababa babo", "many") for i in range(3000)] + [(3000 + i, "xyxyxy xyzy", "few") for i in range(5)]
+    rows += [(4000 + i, "qoqoqo qoru", "rare") for i in range(5)] + [(1, "bababa babo", "rare")] * 2
+    model = language_id.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 90)
+    assert model.languages == ["few", "many", "rare"]
+    assert [language_id.identify(t, model)[0] for t in ("babo", "xyxy", "qoqo")] == ["many", "few", "rare"]
+
+
 @pytest.mark.parametrize("count", [1, 2, 3, 5, 6, 40])
 def test_codewords_differ(count):
     code = language_id.codewords(count)
