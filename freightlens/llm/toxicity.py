@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from freightlens.llm.common import stored
 
 SAMPLE_ROWS = 20_000  # labelled rows that a model learns from, at most
-MAX_TERMS = 5_000
 MIN_GROUPS = 4  # unrelated toxic documents that a term must occur in
 MIN_PRECISION = 0.9
 FUZZY_LENGTH = 5  # shorter terms must match exactly
@@ -202,6 +201,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     """A model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
 
     At most ``sample_rows`` labelled ids are used, picked by a hash of the id.
+    All terms found in them count; the sample bounds their number.
     Ids without a label, labels without a document and null labels are left
     out; a document labelled twice counts as toxic if one label says so.
     Without toxic and clean examples, every text scores 0.
@@ -240,7 +240,6 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     marked = (
         counts.where((F.col("bad") >= MIN_GROUPS) & (F.col("bad") >= MIN_PRECISION * (F.col("bad") + F.col("good"))))
         .orderBy(F.desc("bad"), "word")
-        .limit(MAX_TERMS)
     )
     terms = [r.word for r in marked.collect()]
     if not terms:
@@ -253,7 +252,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
             yield words.map(lambda w: w not in lexicon.terms and lexicon.near(w) is not None).astype(bool)
 
     alike = counts.where((F.col("good") > 0) & (F.col("good") >= F.col("bad"))).where(resembles("word"))
-    innocent = frozenset(r.word for r in alike.orderBy(F.desc("good"), "word").limit(20 * MAX_TERMS).collect())
+    innocent = frozenset(r.word for r in alike.orderBy(F.desc("good"), "word").collect())
     draft = ToxicityModel(terms, innocent)
     seen = sample.select("toxic", _measure(F.col("text"), draft).alias("m")).select("toxic", "m.*").toPandas()
     y = seen["toxic"].to_numpy(float)
