@@ -76,3 +76,25 @@ def test_pieces_of_any_length_fill_sequences_well(least, most):
     number = packing.evolve(sizes, None, 2048, 1)
     bound = 2000 if least == 700 else sum(sizes) / 2048
     assert max(number) + 1 <= 1.02 * bound + 1
+
+
+def _fewest(sizes, length):
+    """The least number of sequences, over all subsets: the fewest full ones, then the least used of the last."""
+    best = [(1, 0)]
+    for subset in range(1, 1 << len(sizes)):
+        options = []
+        for i, size in enumerate(sizes):
+            if subset >> i & 1:
+                count, used = best[subset ^ 1 << i]
+                options.append((count, used + size) if used + size <= length else (count + 1, size))
+        best.append(min(options))
+    return best[-1][0]
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_few_pieces_take_the_least_number_of_sequences(seed):
+    rng = packing.random.Random(seed)
+    sizes = [rng.randint(15, 70) for _ in range(rng.randint(6, 12))]
+    number = packing.evolve(sizes, None, 100, 1)
+    assert max(number) + 1 == _fewest(sizes, 100)
+    assert all(sum(s for s, n in zip(sizes, number) if n == k) <= 100 for k in set(number))
